@@ -9,7 +9,8 @@ Strictness:
 
 * the text is parsed wrapped in ``[`` and ``]`` and must hold exactly one
   element, so trailing text or a second value after the first is an error;
-* duplicate member names are accepted and the last one wins;
+* duplicate member names are accepted and the last one wins (see
+  :func:`allow_duplicate_keys`);
 * the bare number literals ``NaN``, ``Infinity`` and ``-Infinity`` are
   accepted as values. The VARIANT parser refuses them, so when a first parse
   fails they are rewritten outside string literals into marker strings and
@@ -19,9 +20,6 @@ Strictness:
 
 from __future__ import annotations
 
-import contextlib
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,27 +38,20 @@ _NONFINITE_VALUE = (
 _SPLIT = "\u0001"
 
 
-@contextlib.contextmanager
-def duplicate_keys_allowed(spark: SparkSession) -> Iterator[None]:
-    """Let ``parse_json`` accept repeated member names (the last one wins).
+def allow_duplicate_keys(spark: SparkSession) -> None:
+    """Let ``parse_json`` accept repeated member names, the last one winning.
 
-    The setting is read when the parse expression is built, so it only needs
-    to hold while the DataFrame is defined; the previous value is restored.
+    Message values may repeat a member (the last occurrence is the one that
+    counts), which the VARIANT parser refuses unless this session setting is
+    on. The setting is read whenever a plan holding the parse is analyzed,
+    which can happen again later (for example when the frame takes part in a
+    self-join), so it stays on for the session.
     """
-    key = "spark.sql.variant.allowDuplicateKeys"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "true")
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _wrapped(text: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+def _wrapped_text(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit("]"))
 
 
 def _rewrite_nonfinite(text: Column) -> Column:
@@ -79,14 +70,14 @@ def with_single_json(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``, the array VARIANT ``[value]`` parsed from JSON text ``text_col``.
 
     The retry with non-finite literals rewritten only runs for texts whose
-    first parse failed. Must be called inside :func:`duplicate_keys_allowed`.
+    first parse failed. Call :func:`allow_duplicate_keys` first.
     Use :func:`single_value` and :func:`is_single_value` on the result.
     """
     text = F.col(text_col)
-    first = df.withColumn("_first_parse", _wrapped(text))
+    first = df.withColumn("_first_parse", F.try_parse_json(_wrapped_text(text)))
     retry = F.when(
         ~text.contains(_SPLIT) & text.rlike(r"NaN|Infinity"),
-        _wrapped(_rewrite_nonfinite(text)),
+        F.try_parse_json(_rewrite_nonfinite(_wrapped_text(text))),
     )
     return first.withColumn(
         out_col,

@@ -42,8 +42,8 @@ def _parsed(messages: DataFrame) -> DataFrame:
     spark = messages.sparkSession
     utf8 = messages.withColumn("_utf8", F.is_valid_utf8(F.col("value").cast("string")))
     texts = utf8.withColumn("_text", F.when(F.col("_utf8"), F.col("value").cast("string")))
-    with J.duplicate_keys_allowed(spark):
-        parsed = J.with_single_json(texts, "_text", "_wrapper")
+    J.allow_duplicate_keys(spark)
+    parsed = J.with_single_json(texts, "_text", "_wrapper")
     error = (
         F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
         .when(~F.col("_utf8"), F.lit(BAD_UTF8))

@@ -35,3 +35,12 @@ def key_artist_mismatches(events_with_key: DataFrame) -> DataFrame:
     return events_with_key.where(~F.col("key").eqNullSafe(expected)).select(
         "seq", "key", "artist_name"
     )
+
+
+# Reference SQL for exact_duplicate_messages over a table named play_messages.
+EXACT_DUPLICATES_SQL = """
+SELECT min(seq) AS first_seq, key, value, count(*) AS copies, max(seq) AS last_seq
+FROM play_messages
+GROUP BY key, value
+HAVING count(*) >= 2
+"""

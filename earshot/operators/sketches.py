@@ -14,10 +14,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The pandas functions below run in Python workers; ship them with the task
+# so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SUMMARY_SCHEMA = "artist_is_null boolean, artist string, weight bigint"
 
 

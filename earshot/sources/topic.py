@@ -28,18 +28,24 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_message_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The topic as a stream from its earliest message.
+    """The topic folder as a stream from its earliest message.
 
-    Each file of the folder (or the single file ``path``) is read once;
-    progress is kept in the checkpoint of the query that consumes the stream,
-    so a restart resumes after the last processed file.
+    ``file_glob`` selects the topic's files when the folder holds other
+    tables too. Each file is read once; progress is kept in the checkpoint of
+    the query that consumes the stream, so a restart resumes after the last
+    processed file.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
