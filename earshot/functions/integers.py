@@ -55,7 +55,9 @@ def int_from_text(text: Column) -> Column:
     """
     digits = F.regexp_extract(ascii_digits(text), _INT_TEXT, 1)
     cleaned = F.regexp_replace(digits, "_", "")
-    return F.when(digits != "", cleaned.try_cast("bigint"))
+    general = F.when(digits != "", cleaned.try_cast("bigint"))
+    # Plain ASCII digits, the common case, need neither translation nor extraction.
+    return F.when(text.rlike("^[0-9]{1,18}$"), text.cast("bigint")).otherwise(general)
 
 
 def long_from_double(value: Column) -> Column:

@@ -22,7 +22,8 @@ from earshot.sources.topic import read_keyed_messages, write_keyed_messages
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_history_rows(spark, f"{data_dir}/history_rows.parquet"))
+    path = f"{data_dir}/history_rows.parquet"
+    return spread(read_history_rows(spark, path), path)
 
 
 def _parsed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _decodable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages spread over all cores, for jobs that parse every value."""
-    return spread(_messages(spark, data_dir))
+    return spread(_messages(spark, data_dir), f"{data_dir}/play_messages.parquet")
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

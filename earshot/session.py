@@ -40,15 +40,25 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over all cores before CPU-heavy per-row work.
+def _scan_partitions(spark: SparkSession, path: str) -> int:
+    """Rough number of scan partitions of a table: its file count or its size in split units."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    summary = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(root)
+    split = int(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728").rstrip("b"))
+    return max(int(summary.getFileCount()), -(-int(summary.getLength()) // split))
 
-    A table stored as a few large row groups scans as a few partitions; when
-    there are fewer scan partitions than cores, rows are redistributed round
-    robin. Inputs that already scan as enough partitions are left as they
-    are, so large tables are never shuffled for this.
+
+def spread(df: DataFrame, path: str) -> DataFrame:
+    """Spread a small table over all cores before CPU-heavy per-row work.
+
+    A table stored as a few files scans as a few partitions; when it would
+    give fewer scan partitions than there are cores, rows are redistributed
+    round robin. Tables that already scan as enough partitions are left as
+    they are, so large inputs are never shuffled for this. The decision reads
+    only the file system's summary of ``path``, not the data.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if _scan_partitions(df.sparkSession, path) < cores:
         return df.repartition(cores)
     return df
