@@ -14,6 +14,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from earshot.functions.sqltext import lit
+
 # Characters Python treats as white space around a number (str.isspace).
 _PY_SPACE_CLASS = (
     r"[\t\n\x0B\f\r\x1C\x1D\x1E\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
@@ -41,26 +43,34 @@ def _digit_translation() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
-def ascii_digits(text: Column) -> Column:
-    """Replace decimal digits of every script by their ASCII counterparts."""
+def ascii_digits_sql(text: str) -> str:
+    """SQL: replace decimal digits of every script by their ASCII counterparts."""
     src, dst = _digit_translation()
-    return F.translate(text, src, dst)
+    return f"translate({text}, {lit(src)}, {lit(dst)})"
 
 
-def int_from_text(text: Column) -> Column:
-    """bigint value of integer text, or null when the text is not an integer.
+def int_from_text_sql(text: str) -> str:
+    """SQL: bigint value of integer text ``text``, or null when it is not an integer.
 
     ``' 12 '``, ``'+5'``, ``'-5'``, ``'1_000'`` and full-width digits read;
-    ``'12.5'``, ``'1e3'``, ``''`` and values past 64 bits give null.
+    ``'12.5'``, ``'1e3'``, ``''`` and values past 64 bits give null. Plain
+    ASCII digits, the common case, need neither translation nor extraction.
     """
-    digits = F.regexp_extract(ascii_digits(text), _INT_TEXT, 1)
-    cleaned = F.regexp_replace(digits, "_", "")
-    general = F.when(digits != "", cleaned.try_cast("bigint"))
-    # Plain ASCII digits, the common case, need neither translation nor extraction.
-    return F.when(text.rlike("^[0-9]{1,18}$"), text.cast("bigint")).otherwise(general)
+    digits = f"regexp_extract({ascii_digits_sql(text)}, {lit(_INT_TEXT)}, 1)"
+    return (
+        f"CASE WHEN {text} RLIKE '^[0-9]{{1,18}}$' THEN CAST({text} AS BIGINT) "
+        f"ELSE TRY_CAST(regexp_replace(nullif({digits}, ''), '_', '') AS BIGINT) END"
+    )
+
+
+def long_from_double_sql(value: str) -> str:
+    """SQL: truncate a double toward zero into a bigint; null when not finite or out of range."""
+    return (
+        f"CASE WHEN {value} >= {int(_MIN_LONG)}.0D AND {value} < {int(_MAX_LONG_EXCLUSIVE)}.0D "
+        f"THEN TRY_CAST({value} AS BIGINT) END"
+    )
 
 
-def long_from_double(value: Column) -> Column:
-    """Truncate a double toward zero into a bigint; null when not finite or out of range."""
-    in_range = (value >= F.lit(_MIN_LONG)) & (value < F.lit(_MAX_LONG_EXCLUSIVE))
-    return F.when(in_range, value.try_cast("bigint"))
+def int_from_text(column: str) -> Column:
+    """Column version of :func:`int_from_text_sql` for a named column."""
+    return F.expr(int_from_text_sql(f"`{column}`"))

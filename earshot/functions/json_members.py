@@ -16,14 +16,17 @@ Strictness:
   fails they are rewritten outside string literals into marker strings and
   parsed again; the markers read back as the literal's JSON text and never
   as a number.
+
+Expressions are written as SQL text (see :mod:`earshot.functions.sqltext`)
+and every intermediate value is its own column, computed once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from earshot.functions.integers import int_from_text, long_from_double
+from earshot.functions.integers import int_from_text_sql, long_from_double_sql
+from earshot.functions.sqltext import ident, lit
 
 # Marker prefix for non-finite number literals (NUL cannot occur raw in valid JSON text).
 _NONFINITE_MARK = "\u0000"
@@ -36,6 +39,8 @@ _NONFINITE_VALUE = (
     r"(?<=[:,\[][ \t\n\r]{0,64})(-?Infinity|NaN)(?=[ \t\n\r]{0,64}[,\]}])"
 )
 _SPLIT = "\u0001"
+# Java replacement text for a tagged literal: the JSON string "\u0000<literal>".
+_MARKED_REPLACEMENT = '"' + "\\\\" + 'u0000$1"'
 
 
 def allow_duplicate_keys(spark: SparkSession) -> None:
@@ -50,62 +55,52 @@ def allow_duplicate_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _wrapped_text(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit("]"))
-
-
-def _rewrite_nonfinite(text: Column) -> Column:
-    """Turn bare NaN / Infinity values into marker strings, leaving string literals alone.
+def _rewrite_nonfinite(text: str) -> str:
+    """SQL: bare NaN / Infinity values turned into marker strings, string literals left alone.
 
     Step one tags every string literal and every non-finite literal with a
     separator byte; step two turns tagged literals into ``"\\u0000NaN"``
     strings; step three drops the remaining tags.
     """
-    tagged = F.regexp_replace(text, f"{_STRING_LITERAL}|{_NONFINITE_VALUE}", f"$1{_SPLIT}$2")
-    marked = F.regexp_replace(tagged, f"{_SPLIT}(-?Infinity|NaN)", r'"\\u0000$1"')
-    return F.regexp_replace(marked, _SPLIT, "")
+    pattern = lit(_STRING_LITERAL + "|" + _NONFINITE_VALUE)
+    tagged = f"regexp_replace({text}, {pattern}, {lit('$1' + _SPLIT + '$2')})"
+    marked = f"regexp_replace({tagged}, {lit(_SPLIT + '(-?Infinity|NaN)')}, {lit(_MARKED_REPLACEMENT)})"
+    return f"regexp_replace({marked}, {lit(_SPLIT)}, '')"
 
 
 def with_single_json(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``, the array VARIANT ``[value]`` parsed from JSON text ``text_col``.
 
     The retry with non-finite literals rewritten only runs for texts whose
-    first parse failed. Call :func:`allow_duplicate_keys` first.
-    Use :func:`single_value` and :func:`is_single_value` on the result.
+    first parse failed. Call :func:`allow_duplicate_keys` first. Use
+    :func:`is_single_value_sql` and :func:`single_value_sql` on the result.
     """
-    text = F.col(text_col)
-    first = df.withColumn("_first_parse", F.try_parse_json(_wrapped_text(text)))
-    retry = F.when(
-        ~text.contains(_SPLIT) & text.rlike(r"NaN|Infinity"),
-        F.try_parse_json(_rewrite_nonfinite(_wrapped_text(text))),
-    )
-    return first.withColumn(
-        out_col,
-        F.when(F.col("_first_parse").isNotNull(), F.col("_first_parse")).otherwise(retry),
+    text = ident(text_col)
+    wrapped = f"concat('[', {text}, ']')"
+    first = df.selectExpr("*", f"try_parse_json({wrapped}) AS _first_parse")
+    return first.selectExpr(
+        "*",
+        f"CASE WHEN _first_parse IS NOT NULL THEN _first_parse "
+        f"WHEN NOT contains({text}, {lit(_SPLIT)}) AND {text} RLIKE 'NaN|Infinity' "
+        f"THEN try_parse_json({_rewrite_nonfinite(wrapped)}) END AS {ident(out_col)}",
     ).drop("_first_parse")
 
 
-def is_single_value(wrapper: Column) -> Column:
-    """True when the wrapper holds exactly one element."""
+def is_single_value_sql(wrapper: str) -> str:
+    """SQL: true when the wrapper holds exactly one element."""
     return (
-        wrapper.isNotNull()
-        & F.try_variant_get(wrapper, "$[0]", "variant").isNotNull()
-        & F.try_variant_get(wrapper, "$[1]", "variant").isNull()
+        f"({wrapper} IS NOT NULL AND try_variant_get({wrapper}, '$[0]', 'variant') IS NOT NULL "
+        f"AND try_variant_get({wrapper}, '$[1]', 'variant') IS NULL)"
     )
 
 
-def single_value(wrapper: Column) -> Column:
-    return F.try_variant_get(wrapper, "$[0]", "variant")
-
+def single_value_sql(wrapper: str) -> str:
+    return f"try_variant_get({wrapper}, '$[0]', 'variant')"
 
-def starts_object(text: Column) -> Column:
-    """True when the first non-blank character of JSON text opens an object."""
-    return text.rlike(r"^[ \t\n\r]*\{")
 
-
-def member(obj: Column, name: str) -> Column:
-    """Member ``name`` of a VARIANT object: SQL null when absent, variant null for JSON null."""
-    return F.try_variant_get(obj, f"$.{name}", "variant")
+def starts_object_sql(text: str) -> str:
+    """SQL: true when the first non-blank character of JSON text opens an object."""
+    return f"{text} RLIKE {lit(chr(94) + '[ ' + chr(9) + chr(10) + chr(13) + ']*' + chr(92) + '{')}"
 
 
 def with_members(df: DataFrame, obj_col: str, names: list[str]) -> DataFrame:
@@ -115,67 +110,64 @@ def with_members(df: DataFrame, obj_col: str, names: list[str]) -> DataFrame:
     JSON text) and ``_s_n`` (its value when it is a string). The
     :class:`Member` accessors build cheap expressions over these columns.
     """
-    obj = F.col(obj_col)
-    looked_up = df.select("*", *[member(obj, n).alias(f"_m_{n}") for n in names])
-    as_json = looked_up.select(
-        "*", *[F.to_json(F.col(f"_m_{n}")).alias(f"_j_{n}") for n in names]
+    obj = ident(obj_col)
+    looked_up = df.selectExpr(
+        "*",
+        *[f"try_variant_get({obj}, {lit('$.' + n)}, 'variant') AS {ident('_m_' + n)}" for n in names],
+    )
+    as_json = looked_up.selectExpr(
+        "*", *[f"to_json({ident('_m_' + n)}) AS {ident('_j_' + n)}" for n in names]
     )
-    return as_json.select(
+    return as_json.selectExpr(
         "*",
         *[
-            F.when(
-                F.col(f"_j_{n}").startswith('"'),
-                F.try_variant_get(F.col(f"_m_{n}"), "$", "string"),
-            ).alias(f"_s_{n}")
+            f"CASE WHEN startswith({ident('_j_' + n)}, {lit(chr(34))}) "
+            f"THEN try_variant_get({ident('_m_' + n)}, '$', 'string') END AS {ident('_s_' + n)}"
             for n in names
         ],
     )
 
 
-def drop_members(df: DataFrame, names: list[str]) -> DataFrame:
-    return df.drop(*[f"_{p}_{n}" for n in names for p in "mjs"])
-
-
-def _nonfinite_text(s: Column) -> Column:
-    """The JSON text of a marked non-finite literal, else null."""
-    return F.when(
-        s.startswith(_NONFINITE_MARK)
-        & F.substring(s, 2, 12).isin(*_NONFINITE_LITERALS),
-        F.substring(s, 2, 12),
+def _nonfinite_text(s: str) -> str:
+    """SQL: the JSON text of a marked non-finite literal, else null."""
+    literals = ", ".join(lit(x) for x in _NONFINITE_LITERALS)
+    return (
+        f"CASE WHEN startswith({s}, {lit(_NONFINITE_MARK)}) AND substring({s}, 2, 12) IN ({literals}) "
+        f"THEN substring({s}, 2, 12) END"
     )
 
 
 class Member:
-    """Python-semantics views of a member staged by :func:`with_members`."""
+    """Python-semantics views, as SQL text, of a member staged by :func:`with_members`."""
 
     def __init__(self, name: str):
         self.name = name
-        self.j = F.col(f"_j_{name}")
-        self.s = F.col(f"_s_{name}")
+        self.j = ident(f"_j_{name}")
+        self.s = ident(f"_s_{name}")
 
     @property
-    def present(self) -> Column:
-        return self.j.isNotNull()
+    def present(self) -> str:
+        return f"({self.j} IS NOT NULL)"
 
     @property
-    def text(self) -> Column:
+    def text(self) -> str:
         """Strings as they are, JSON null as null, other values as compact JSON text."""
         return (
-            F.when(self.j == "null", F.lit(None).cast("string"))
-            .when(self.s.isNotNull(), F.coalesce(_nonfinite_text(self.s), self.s))
-            .otherwise(self.j)
+            f"CASE WHEN {self.j} = 'null' THEN CAST(NULL AS STRING) "
+            f"WHEN {self.s} IS NOT NULL THEN coalesce({_nonfinite_text(self.s)}, {self.s}) "
+            f"ELSE {self.j} END"
         )
 
     @property
-    def truthy(self) -> Column:
+    def truthy(self) -> str:
         """Python truthiness: absent, null, false, 0, 0.0, '', [] and {} are falsy."""
         j = self.j
-        numeric_zero = j.rlike(r"^-?[0-9]") & (j.try_cast("double") == 0)
-        falsy = j.isin("null", "false", '""', "[]", "{}") | numeric_zero
-        return j.isNotNull() & ~F.coalesce(falsy, F.lit(False))
+        empties = ", ".join(lit(x) for x in ("null", "false", '""', "[]", "{}"))
+        falsy = f"{j} IN ({empties}) OR ({j} RLIKE '^-?[0-9]' AND TRY_CAST({j} AS DOUBLE) = 0)"
+        return f"({j} IS NOT NULL AND NOT coalesce({falsy}, false))"
 
     @property
-    def integer(self) -> Column:
+    def integer(self) -> str:
         """``int(value)`` as bigint, or null where Python's ``int`` would fail.
 
         Integers stay, finite fractions truncate toward zero, ``true`` is 1 and
@@ -184,9 +176,9 @@ class Member:
         """
         j, s = self.j, self.s
         return (
-            F.when(j == "true", F.lit(1).cast("bigint"))
-            .when(j == "false", F.lit(0).cast("bigint"))
-            .when(s.isNotNull(), F.when(_nonfinite_text(s).isNull(), int_from_text(s)))
-            .when(j.rlike(r"^-?[0-9]+$"), j.try_cast("bigint"))
-            .when(j.rlike(r"^-?[0-9]"), long_from_double(j.try_cast("double")))
+            f"CASE WHEN {j} = 'true' THEN 1L WHEN {j} = 'false' THEN 0L "
+            f"WHEN {s} IS NOT NULL THEN CASE WHEN ({_nonfinite_text(s)}) IS NULL "
+            f"THEN {int_from_text_sql(s)} END "
+            f"WHEN {j} RLIKE '^-?[0-9]+$' THEN TRY_CAST({j} AS BIGINT) "
+            f"WHEN {j} RLIKE '^-?[0-9]' THEN {long_from_double_sql(f'TRY_CAST({j} AS DOUBLE)')} END"
         )

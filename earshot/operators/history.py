@@ -46,17 +46,17 @@ def _preferred(export: str, short: str) -> Column:
 
 def _staged(rows: DataFrame, now: str) -> DataFrame:
     duration_text = F.coalesce(_non_empty("ms_played"), _non_empty("duration_ms"), F.lit("0"))
-    return rows.select(
+    base = rows.select(
         *[c for c in ("file_name", "line_no", "record_no") if c in rows.columns],
         F.coalesce(_non_empty("ts"), _non_empty("timestamp"), F.lit(now)).alias("timestamp"),
         _preferred("master_metadata_track_name", "track_name").alias("track_name"),
         _preferred("master_metadata_album_artist_name", "artist_name").alias("artist_name"),
         _preferred("master_metadata_album_album_name", "album_name").alias("album_name"),
-        int_from_text(duration_text).alias("duration_ms"),
         F.coalesce(F.col("platform"), F.lit("unknown")).alias("platform"),
         F.lit(now).alias("event_time"),
         duration_text.alias("_duration_text"),
     )
+    return base.withColumn("duration_ms", int_from_text("_duration_text"))
 
 
 def _position(rows: DataFrame) -> list[str]:

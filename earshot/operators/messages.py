@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions import json_members as J
+from earshot.functions.sqltext import ident, lit
 from earshot.functions.rows import select_where
 
 NULL_VALUE = "null_value"
@@ -39,20 +40,18 @@ def _parsed(messages: DataFrame) -> DataFrame:
     Each step is its own projection so that the value is decoded and parsed
     once per message.
     """
-    spark = messages.sparkSession
-    utf8 = messages.withColumn("_utf8", F.is_valid_utf8(F.col("value").cast("string")))
-    texts = utf8.withColumn("_text", F.when(F.col("_utf8"), F.col("value").cast("string")))
-    J.allow_duplicate_keys(spark)
+    J.allow_duplicate_keys(messages.sparkSession)
+    utf8 = messages.selectExpr("*", "is_valid_utf8(CAST(value AS STRING)) AS _utf8")
+    texts = utf8.selectExpr("*", "CASE WHEN _utf8 THEN CAST(value AS STRING) END AS _text")
     parsed = J.with_single_json(texts, "_text", "_wrapper")
-    error = (
-        F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
-        .when(~F.col("_utf8"), F.lit(BAD_UTF8))
-        .when(~J.is_single_value(F.col("_wrapper")), F.lit(BAD_JSON))
-        .when(~J.starts_object(F.col("_text")), F.lit(NOT_OBJECT))
+    flagged = parsed.selectExpr(
+        "*",
+        f"CASE WHEN value IS NULL THEN '{NULL_VALUE}' WHEN NOT _utf8 THEN '{BAD_UTF8}' "
+        f"WHEN NOT {J.is_single_value_sql('_wrapper')} THEN '{BAD_JSON}' "
+        f"WHEN NOT ({J.starts_object_sql('_text')}) THEN '{NOT_OBJECT}' END AS _error",
     )
-    flagged = parsed.withColumn("_error", error)
-    return flagged.withColumn(
-        "_obj", F.when(F.col("_error").isNull(), J.single_value(F.col("_wrapper")))
+    return flagged.selectExpr(
+        "*", f"CASE WHEN _error IS NULL THEN {J.single_value_sql('_wrapper')} END AS _obj"
     ).drop("_utf8", "_wrapper")
 
 
@@ -86,12 +85,11 @@ _STATS_MEMBERS = [
 ]
 
 
-def _alias_or_default(preferred: J.Member, fallback: J.Member, default: str) -> Column:
-    """``event.get(preferred) or event.get(fallback, default)``."""
+def _alias_or_default(preferred: J.Member, fallback: J.Member, default: str) -> str:
+    """SQL for ``event.get(preferred) or event.get(fallback, default)``."""
     return (
-        F.when(preferred.truthy, preferred.text)
-        .when(fallback.present, fallback.text)
-        .otherwise(F.lit(default))
+        f"CASE WHEN {preferred.truthy} THEN {preferred.text} "
+        f"WHEN {fallback.present} THEN {fallback.text} ELSE {lit(default)} END"
     )
 
 
@@ -103,35 +101,27 @@ def _with_duration(staged: DataFrame) -> DataFrame:
     computed once, in its own projection.
     """
     ms_played, duration = J.Member("ms_played"), J.Member("duration_ms")
-    read = staged.select(
+    read = staged.selectExpr(
         "*",
-        ms_played.truthy.alias("_ms_truthy"),
-        duration.truthy.alias("_dur_truthy"),
-        ms_played.integer.alias("_ms_int"),
-        duration.integer.alias("_dur_int"),
-    )
-    chosen = (
-        F.when(F.col("_ms_truthy"), F.col("_ms_int"))
-        .when(F.col("_dur_truthy"), F.col("_dur_int"))
-        .otherwise(F.lit(0).cast("bigint"))
-    )
-    ok = (
-        F.when(F.col("_ms_truthy"), F.col("_ms_int").isNotNull())
-        .when(F.col("_dur_truthy"), F.col("_dur_int").isNotNull())
-        .otherwise(F.lit(True))
-    )
-    return read.select("*", chosen.alias("_duration"), ok.alias("_duration_ok")).drop(
-        "_ms_truthy", "_dur_truthy", "_ms_int", "_dur_int"
+        f"{ms_played.truthy} AS _ms_truthy",
+        f"{duration.truthy} AS _dur_truthy",
+        f"{ms_played.integer} AS _ms_int",
+        f"{duration.integer} AS _dur_int",
     )
+    return read.selectExpr(
+        "*",
+        "CASE WHEN _ms_truthy THEN _ms_int WHEN _dur_truthy THEN _dur_int ELSE 0L END AS _duration",
+        "CASE WHEN _ms_truthy THEN _ms_int IS NOT NULL WHEN _dur_truthy THEN _dur_int IS NOT NULL "
+        "ELSE true END AS _duration_ok",
+    ).drop("_ms_truthy", "_dur_truthy", "_ms_int", "_dur_int")
 
 
-def _normalized_columns() -> dict[str, Column]:
+def _normalized_columns() -> dict[str, str]:
     m = {n: J.Member(n) for n in _STATS_MEMBERS}
     ts, event_time, stamp = m["ts"], m["event_time"], m["timestamp"]
     when_played = (
-        F.when(ts.truthy, ts.text)
-        .when(event_time.truthy, event_time.text)
-        .when(stamp.present, stamp.text)
+        f"CASE WHEN {ts.truthy} THEN {ts.text} WHEN {event_time.truthy} THEN {event_time.text} "
+        f"WHEN {stamp.present} THEN {stamp.text} END"
     )
     platform = m["platform"]
     return {
@@ -141,9 +131,9 @@ def _normalized_columns() -> dict[str, Column]:
         "track_name": _alias_or_default(
             m["master_metadata_track_name"], m["track_name"], "Unknown"
         ),
-        "duration_ms": F.col("_duration"),
+        "duration_ms": "_duration",
         "event_time": when_played,
-        "platform": F.when(platform.present, platform.text).otherwise(F.lit("web")),
+        "platform": f"CASE WHEN {platform.present} THEN {platform.text} ELSE 'web' END",
     }
 
 
@@ -155,16 +145,14 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     Columns: the message columns, the five normalized fields, ``outcome``.
     """
     staged = _with_duration(J.with_members(_parsed(messages), "_obj", _STATS_MEMBERS))
-    outcome = (
-        F.when(F.col("_error").isNotNull(), F.col("_error"))
-        .when(~F.col("_duration_ok"), F.lit(BAD_DURATION))
-        .otherwise(F.lit(OK))
+    judged = staged.selectExpr(
+        "*",
+        f"CASE WHEN _error IS NOT NULL THEN _error WHEN NOT _duration_ok THEN '{BAD_DURATION}' "
+        f"ELSE '{OK}' END AS outcome",
     )
-    judged = staged.withColumn("outcome", outcome)
-    ok = F.col("outcome") == OK
-    return judged.select(
-        *messages.columns,
-        *[F.when(ok, c).alias(n) for n, c in _normalized_columns().items()],
+    return judged.selectExpr(
+        *[ident(c) for c in messages.columns],
+        *[f"CASE WHEN outcome = '{OK}' THEN {sql} END AS {n}" for n, sql in _normalized_columns().items()],
         "outcome",
     )
 
@@ -206,14 +194,12 @@ def extract_durations(messages: DataFrame) -> DataFrame:
     names = ["artist_name", "duration_ms"]
     staged = J.with_members(_parsed(messages), "_obj", names)
     artist, duration = J.Member("artist_name"), J.Member("duration_ms")
-    read = staged.select(
+    read = staged.selectExpr(
         "seq",
         "arrival_time",
         "_error",
-        F.when(artist.present, artist.text).otherwise(F.lit("Unknown")).alias("artist_name"),
-        F.when(duration.present, duration.integer)
-        .otherwise(F.lit(0).cast("bigint"))
-        .alias("duration_ms"),
+        f"CASE WHEN {artist.present} THEN {artist.text} ELSE 'Unknown' END AS artist_name",
+        f"CASE WHEN {duration.present} THEN {duration.integer} ELSE 0L END AS duration_ms",
     )
     return select_where(
         read,

@@ -27,7 +27,8 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_history_csv(read_history_files(spark, f"{data_dir}/history_csv.parquet"))
+    path = f"{data_dir}/history_csv.parquet"
+    return parse_history_csv(spread(read_history_files(spark, path), path))
 
 
 # ---------------------------------------------------------------- loading

@@ -23,7 +23,7 @@ def test_integer_text_follows_python_int(spark):
         "9223372036854775808", "-9223372036854775808", "-9223372036854775809",
         "99999999999999999999999", "4 500", "0x10", "+-1", "١_٢",
     ]
-    got = _column(spark, values, "string", int_from_text)
+    got = _column(spark, values, "string", lambda c: int_from_text("v"))
     assert got == [model.py_int(v) for v in values]
 
 
