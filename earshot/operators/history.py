@@ -36,23 +36,27 @@ EVENT_FIELDS = [
 ]
 
 
-def _non_empty(name: str) -> Column:
-    return F.nullif(F.col(name), F.lit(""))
+def _staged(rows: DataFrame, now: str) -> DataFrame:
+    present = set(rows.columns)
 
+    def cell(name: str) -> Column:
+        """A cell column; a column the input lacks reads as null, like a file without it."""
+        return F.col(name) if name in present else F.lit(None).cast("string")
 
-def _preferred(export: str, short: str) -> Column:
-    return F.coalesce(_non_empty(export), F.col(short), F.lit("Unknown"))
+    def non_empty(name: str) -> Column:
+        return F.nullif(cell(name), F.lit(""))
 
+    def preferred(export: str, short: str) -> Column:
+        return F.coalesce(non_empty(export), cell(short), F.lit("Unknown"))
 
-def _staged(rows: DataFrame, now: str) -> DataFrame:
-    duration_text = F.coalesce(_non_empty("ms_played"), _non_empty("duration_ms"), F.lit("0"))
+    duration_text = F.coalesce(non_empty("ms_played"), non_empty("duration_ms"), F.lit("0"))
     base = rows.select(
         *[c for c in ("file_name", "line_no", "record_no") if c in rows.columns],
-        F.coalesce(_non_empty("ts"), _non_empty("timestamp"), F.lit(now)).alias("timestamp"),
-        _preferred("master_metadata_track_name", "track_name").alias("track_name"),
-        _preferred("master_metadata_album_artist_name", "artist_name").alias("artist_name"),
-        _preferred("master_metadata_album_album_name", "album_name").alias("album_name"),
-        F.coalesce(F.col("platform"), F.lit("unknown")).alias("platform"),
+        F.coalesce(non_empty("ts"), non_empty("timestamp"), F.lit(now)).alias("timestamp"),
+        preferred("master_metadata_track_name", "track_name").alias("track_name"),
+        preferred("master_metadata_album_artist_name", "artist_name").alias("artist_name"),
+        preferred("master_metadata_album_album_name", "album_name").alias("album_name"),
+        F.coalesce(cell("platform"), F.lit("unknown")).alias("platform"),
         F.lit(now).alias("event_time"),
         duration_text.alias("_duration_text"),
     )
