@@ -10,7 +10,8 @@ reach the final merge.
 Ties in play count go to the artist met first. For messages that is arrival
 order (``arrival_time``, then ``seq``); for history rows it is file order
 (``file_name``, then ``line_no``). The first position of each artist is
-carried as an ``_first`` struct so that ties break the same way everywhere.
+carried as ``_first`` (an arrival key for messages, a position struct for
+history rows) so that ties break the same way everywhere.
 """
 
 from __future__ import annotations
@@ -19,29 +20,49 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.hours import hour_label
+from earshot.functions.ordering import arrival_key, seq_of_key
 from earshot.functions.rounding import hours, minutes
 from earshot.functions.rows import select_where
 
 
-def artist_aggregates(events: DataFrame, order_cols: list[str]) -> DataFrame:
-    """``artist_name, plays, total_ms, _first`` where ``_first`` is the artist's first position.
+def artist_aggregates(events: DataFrame) -> DataFrame:
+    """``artist_name, plays, total_ms, _first`` per artist over events in arrival order.
 
-    ``order_cols`` name the columns that order events (e.g. arrival time and
-    seq); ``_first`` is the smallest struct of them. Null and empty artists
-    are groups of their own.
+    ``_first`` is the arrival key (:mod:`earshot.functions.ordering`) of the
+    artist's first event, so the whole aggregate is a hash aggregate with a
+    partial, map-side step that absorbs very popular artists. Null and empty
+    artists are groups of their own.
     """
-    first = F.min(F.struct(*[F.col(c) for c in order_cols]))
     return events.groupBy("artist_name").agg(
         F.count(F.lit(1)).alias("plays"),
         F.sum("duration_ms").cast("bigint").alias("total_ms"),
-        first.alias("_first"),
+        F.min(arrival_key(F.col("arrival_time"), F.col("seq"))).alias("_first"),
+    )
+
+
+def history_aggregates(events: DataFrame) -> DataFrame:
+    """``artist_name, plays, total_ms, _first`` per artist over history rows in file order.
+
+    ``_first`` is the smallest ``(file_name, line_no)`` of the artist. Rows are
+    first reduced per artist and file by a hash aggregate; only those pairs
+    reach the per-artist minimum over the position struct.
+    """
+    per_file = events.groupBy("artist_name", "file_name").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.sum("duration_ms").cast("bigint").alias("total_ms"),
+        F.min("line_no").alias("line_no"),
+    )
+    return per_file.groupBy("artist_name").agg(
+        F.sum("plays").cast("bigint").alias("plays"),
+        F.sum("total_ms").cast("bigint").alias("total_ms"),
+        F.min(F.struct("file_name", "line_no")).alias("_first"),
     )
 
 
 def artist_totals(events: DataFrame) -> DataFrame:
     """Per artist: ``artist_name, plays, total_ms, first_seq`` (seq of the first arrival)."""
-    return artist_aggregates(events, ["arrival_time", "seq"]).select(
-        "artist_name", "plays", "total_ms", F.col("_first.seq").alias("first_seq")
+    return artist_aggregates(events).select(
+        "artist_name", "plays", "total_ms", seq_of_key(F.col("_first")).alias("first_seq")
     )
 
 
@@ -70,11 +91,21 @@ def top_artists(aggregates: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-def listening_totals(aggregates: DataFrame) -> DataFrame:
-    """One row: ``total_hours, total_minutes, total_events``; zeros when there are no events."""
-    summed = aggregates.agg(
-        F.coalesce(F.sum("total_ms"), F.lit(0)).cast("bigint").alias("_ms"),
-        F.coalesce(F.sum("plays"), F.lit(0)).cast("bigint").alias("total_events"),
+def listening_totals(frame: DataFrame) -> DataFrame:
+    """One row: ``total_hours, total_minutes, total_events``; zeros when there are no events.
+
+    ``frame`` is either events (``duration_ms`` per row) or per-artist
+    aggregates (``plays`` and ``total_ms``, as kept by the streaming job).
+    Events are summed directly, a global partial aggregate with no shuffle
+    by artist.
+    """
+    if "plays" in frame.columns:
+        ms, events = F.sum("total_ms"), F.sum("plays")
+    else:
+        ms, events = F.sum("duration_ms"), F.count(F.lit(1))
+    summed = frame.agg(
+        F.coalesce(ms, F.lit(0)).cast("bigint").alias("_ms"),
+        F.coalesce(events, F.lit(0)).cast("bigint").alias("total_events"),
     )
     return summed.select(
         hours(F.col("_ms")).alias("total_hours"),

@@ -136,7 +136,7 @@ def csv_rejects(spark: SparkSession, data_dir: str, now: str = H.DEFAULT_NOW) ->
 
 def _history_aggregates(spark: SparkSession, data_dir: str, now: str) -> DataFrame:
     events = H.canonicalize_history(_rows(spark, data_dir), now)
-    return S.artist_aggregates(events, ["file_name", "line_no"])
+    return S.history_aggregates(events)
 
 
 def history_artist_totals(spark: SparkSession, data_dir: str, now: str = H.DEFAULT_NOW) -> DataFrame:
@@ -166,4 +166,4 @@ def history_latest_activity(
 
 def history_listening_totals(spark: SparkSession, data_dir: str, now: str = H.DEFAULT_NOW) -> DataFrame:
     """Total listening hours, minutes and plays of the history."""
-    return S.listening_totals(_history_aggregates(spark, data_dir, now))
+    return S.listening_totals(H.canonicalize_history(_rows(spark, data_dir), now))

@@ -37,7 +37,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.artist_aggregates(_events(spark, data_dir), ["arrival_time", "seq"])
+    return S.artist_aggregates(_events(spark, data_dir))
 
 
 # ---------------------------------------------------------------- decoding and quality
@@ -101,7 +101,7 @@ def artist_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listening_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total listening hours and minutes, and the event count."""
-    return S.listening_totals(_aggregates(spark, data_dir))
+    return S.listening_totals(_events(spark, data_dir))
 
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from earshot.functions.ordering import KEY_TYPE, seq_of_key
 from earshot.functions.rows import select_where
 from earshot.operators import messages as M
 from earshot.operators import stats as S
@@ -32,10 +33,7 @@ from earshot.session import job_folder
 from earshot.streaming.snapshots import latest_snapshot, write_snapshot
 from earshot.streaming.topic_stream import topic_stream
 
-TOTALS_SCHEMA = (
-    "artist_name string, plays bigint, total_ms bigint, "
-    "_first struct<arrival_time:timestamp,seq:bigint>"
-)
+TOTALS_SCHEMA = f"artist_name string, plays bigint, total_ms bigint, _first {KEY_TYPE}"
 HOURLY_SCHEMA = "hour string, plays bigint"
 BUFFER_COLUMNS = ["arrival_time", "seq", *M.NORMALIZED_FIELDS]
 BUFFER_SCHEMA = (
@@ -76,7 +74,7 @@ def start_running_stats(
         .start()
     )
     totals = (
-        S.artist_aggregates(events, ["arrival_time", "seq"])
+        S.artist_aggregates(events)
         .writeStream.outputMode("complete")
         .foreachBatch(_snapshot_writer(f"{root}/artist_totals"))
         .option("checkpointLocation", f"{root}/checkpoints/artist_totals")
@@ -97,7 +95,7 @@ def start_running_stats(
 def artist_totals_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The newest artist totals: ``artist_name, plays, total_ms, first_seq``."""
     snap = latest_snapshot(spark, f"{root}/artist_totals", TOTALS_SCHEMA)
-    return snap.select("artist_name", "plays", "total_ms", F.col("_first.seq").alias("first_seq"))
+    return snap.select("artist_name", "plays", "total_ms", seq_of_key(F.col("_first")).alias("first_seq"))
 
 
 def artist_aggregates_snapshot(spark: SparkSession, root: str) -> DataFrame:

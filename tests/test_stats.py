@@ -53,7 +53,7 @@ def test_top_artists_and_totals(spark, topic):
     want = [(i + 1, a, p, model.minutes(t)) for i, (a, p, t) in enumerate(ranking[:10])]
     assert got == want
 
-    aggregates = S.artist_aggregates(M.normalize_events(read_messages(spark, f"{folder}/play_messages.parquet")), ["arrival_time", "seq"])
+    aggregates = S.artist_aggregates(M.normalize_events(read_messages(spark, f"{folder}/play_messages.parquet")))
     assert S.top_artists(aggregates, 0).count() == 0
     assert S.top_artists(aggregates, -3).count() == len(ranking) - 3
     assert S.top_artists(aggregates, 10**6).count() == len(ranking)
@@ -174,7 +174,7 @@ def test_reference_sample(spark):
     )
     from earshot.operators import history as H
 
-    aggregates = S.artist_aggregates(H.canonicalize_history(rows), ["file_name", "line_no"])
+    aggregates = S.history_aggregates(H.canonicalize_history(rows))
     top = [tuple(r) for r in S.top_artists(aggregates, 100).orderBy("rank").collect()]
     assert [r[1] for r in top] == [
         "The Weeknd", "Dua Lipa", "Harry Styles", "Taylor Swift",
