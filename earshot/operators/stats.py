@@ -146,6 +146,7 @@ def leaderboard_snapshot(aggregates: DataFrame, k: int = 5) -> DataFrame:
 
     The top rows and the one-row total are unioned and folded in a single
     global aggregate, so no join is needed and the row exists on empty input.
+    Both read ``aggregates``; pass a checkpointed frame to compute it once.
     """
     top = _ranked_top(aggregates, k).select(
         F.struct(

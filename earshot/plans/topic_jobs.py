@@ -17,7 +17,7 @@ from earshot.operators import quality as Q
 from earshot.operators import sketches as K
 from earshot.operators import stats as S
 from earshot.operators import windows as W
-from earshot.session import job_folder, spread
+from earshot.session import job_folder, shared_folder, spread
 from earshot.sources.report import read_report_lines, write_report_lines
 from earshot.sources.topic import read_keyed_messages, read_messages
 from earshot.sources.topic import write_keyed_messages as write_keyed_folder
@@ -125,8 +125,14 @@ def recent_events(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
 
 
 def leaderboard_snapshot(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The top artists and the total event count as one leaderboard record."""
-    return S.leaderboard_snapshot(_aggregates(spark, data_dir), k)
+    """The top artists and the total event count as one leaderboard record.
+
+    The per-artist aggregates feed both the ranking and the total, so they are
+    checkpointed (one row per artist, far fewer than the events) and the topic
+    is decoded once.
+    """
+    shared_folder(spark)
+    return S.leaderboard_snapshot(_aggregates(spark, data_dir).checkpoint(), k)
 
 
 def approx_top_artists(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
