@@ -9,8 +9,10 @@ session's checkpoint folder.
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,3 +64,20 @@ def spread(df: DataFrame, path: str) -> DataFrame:
     if _scan_partitions(df.sparkSession, path) < cores:
         return df.repartition(cores)
     return df
+
+
+@contextlib.contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Start streaming queries with ``partitions`` state partitions (default: the cluster's cores).
+
+    A streaming query fixes its number of shuffle and state partitions in its
+    checkpoint when it first starts, from the session setting at that moment;
+    restarts keep the recorded number. The setting is restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

@@ -29,7 +29,7 @@ from earshot.functions.ordering import KEY_TYPE, seq_of_key
 from earshot.functions.rows import select_where
 from earshot.operators import messages as M
 from earshot.operators import stats as S
-from earshot.session import job_folder
+from earshot.session import job_folder, state_partitions
 from earshot.streaming.snapshots import latest_snapshot, write_snapshot
 from earshot.streaming.topic_stream import topic_stream
 
@@ -66,6 +66,13 @@ def start_running_stats(
     events = select_where(
         classified, F.col("outcome") == M.OK, ["seq", "arrival_time", *M.NORMALIZED_FIELDS]
     )
+    with state_partitions(messages.sparkSession):
+        return _start_stats_queries(rejects, events, root, trigger)
+
+
+def _start_stats_queries(
+    rejects: DataFrame, events: DataFrame, root: str, trigger: dict | None
+) -> list[StreamingQuery]:
     quarantine = (
         rejects.writeStream.format("parquet")
         .option("path", f"{root}/quarantine")
@@ -136,12 +143,13 @@ def start_recent_buffer(
 ) -> StreamingQuery:
     """Start the bounded buffer of the last ``capacity`` normalized events under ``root``."""
     events = M.normalize_events(messages)
-    return (
-        events.writeStream.foreachBatch(_buffer_writer(f"{root}/recent", capacity))
-        .option("checkpointLocation", f"{root}/checkpoints/recent")
-        .trigger(**_trigger(trigger))
-        .start()
-    )
+    with state_partitions(messages.sparkSession):
+        return (
+            events.writeStream.foreachBatch(_buffer_writer(f"{root}/recent", capacity))
+            .option("checkpointLocation", f"{root}/checkpoints/recent")
+            .trigger(**_trigger(trigger))
+            .start()
+        )
 
 
 def recent_buffer(spark: SparkSession, root: str) -> DataFrame:

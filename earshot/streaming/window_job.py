@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from earshot.operators.messages import extract_durations
 from earshot.operators.windows import WINDOW_SIZE, artist_window_totals, format_window_report
-from earshot.session import job_folder
+from earshot.session import job_folder, state_partitions
 from earshot.sources.report import print_report_lines
 from earshot.streaming.snapshots import completed_batches, write_snapshot
 from earshot.streaming.topic_stream import topic_stream
@@ -68,13 +68,14 @@ def start_window_report(
     if emit_once:
         pairs = pairs.withWatermark(time_col, watermark)
     report = format_window_report(artist_window_totals(pairs, time_col, size))
-    return (
-        report.writeStream.outputMode("append" if emit_once else "update")
-        .foreachBatch(_report_writer(table, echo))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    with state_partitions(messages.sparkSession):
+        return (
+            report.writeStream.outputMode("append" if emit_once else "update")
+            .foreachBatch(_report_writer(table, echo))
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True}))
+            .start()
+        )
 
 
 def final_report(spark: SparkSession, table: str) -> DataFrame:
