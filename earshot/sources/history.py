@@ -50,10 +50,25 @@ def read_history_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_history_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw history files: ``file_name, content``."""
+    """Raw history files stored as a table: ``file_name, content``."""
     return spark.read.parquet(path)
 
 
+def read_csv_files(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
+    """History CSV files on disk as ``file_name, content``, one row per file.
+
+    Each file is read whole (UTF-8) so that quoted cells spanning lines and
+    each file's own header survive; files are spread over tasks, one file per
+    row, and :func:`parse_history_csv` turns them into records.
+    """
+    return (
+        spark.read.option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", True)
+        .text(path, wholetext=True)
+        .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
+    )
+
+
 def _cells(record):
     raw = F.regexp_extract_all(record, F.lit(_CELL_IN_RECORD), F.lit(1))
     return F.transform(

@@ -9,7 +9,12 @@ import model
 import pytest
 
 from earshot.operators import history as H
-from earshot.sources.history import parse_history_csv, read_history_files, read_history_rows
+from earshot.sources.history import (
+    parse_history_csv,
+    read_csv_files,
+    read_history_files,
+    read_history_rows,
+)
 
 # CSV files made up for the test: both dialects, a BOM, CRLF, quoted commas,
 # doubled quotes, line breaks in cells, short and long records, blank lines,
@@ -101,3 +106,14 @@ def test_empty_history(spark):
     )
     assert H.ingest_summary(rows).collect()[0].asDict() == {"sent": 0, "errors": 0}
     assert H.canonicalize_history(rows).count() == 0
+
+
+def test_csv_files_on_disk(spark, tmp_path):
+    for name, text in CSV_FILES:
+        (tmp_path / name).write_bytes(text.encode("utf-8"))
+    files = read_csv_files(spark, str(tmp_path))
+    got = _parsed([r.asDict() for r in parse_history_csv(files).collect()])
+    for row in got:
+        row["file_name"] = row["file_name"].rsplit("/", 1)[-1]
+    want = _parsed([row for name, text in CSV_FILES for row in model.parse_csv_file(name, text)])
+    assert got == want
