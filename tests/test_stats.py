@@ -110,7 +110,7 @@ def test_misra_gries_with_small_capacity(spark):
         assert truth[r.artist] - 0.01 * len(names) <= r.plays_estimate <= truth[r.artist]
 
 
-def test_duplicates_match_reference_sql(spark, data_root):
+def test_duplicates_match_their_sql(spark, data_root):
     path = f"{data_root}/odd/play_messages.parquet"
     got = sorted(tuple(r) for r in topic_jobs.exact_duplicate_messages(spark, f"{data_root}/odd").collect())
     con = duckdb.connect()
@@ -160,13 +160,14 @@ def test_history_rankings(spark, data_root):
     )
 
 
-def test_reference_sample(spark):
-    """The 12 plays of the reference's sample history, as history rows."""
+def test_sample_history_ties_and_rounding(spark):
+    """Twelve plays where first-seen order settles two groups of ties."""
+    # Artist names are made up for the test.
     plays = [
-        ("The Weeknd", 200040), ("Ed Sheeran", 233713), ("Dua Lipa", 203064),
-        ("Harry Styles", 167303), ("The Kid LAROI", 141000), ("Miley Cyrus", 200673),
-        ("Taylor Swift", 200690), ("Sam Smith", 156943), ("The Weeknd", 200040),
-        ("Harry Styles", 167303), ("Dua Lipa", 203064), ("Taylor Swift", 200690),
+        ("Noor Vale", 200040), ("Ivo Brandt", 233713), ("Lena Quist", 203064),
+        ("Oskar Fenn", 167303), ("Mara Lind", 141000), ("Teo Varga", 200673),
+        ("Ada Rusk", 200690), ("Juno Hale", 156943), ("Noor Vale", 200040),
+        ("Oskar Fenn", 167303), ("Lena Quist", 203064), ("Ada Rusk", 200690),
     ]
     rows = spark.createDataFrame(
         [("sample.csv", i + 1, a, str(ms)) for i, (a, ms) in enumerate(plays)],
@@ -177,8 +178,8 @@ def test_reference_sample(spark):
     aggregates = S.history_aggregates(H.canonicalize_history(rows))
     top = [tuple(r) for r in S.top_artists(aggregates, 100).orderBy("rank").collect()]
     assert [r[1] for r in top] == [
-        "The Weeknd", "Dua Lipa", "Harry Styles", "Taylor Swift",
-        "Ed Sheeran", "The Kid LAROI", "Miley Cyrus", "Sam Smith",
+        "Noor Vale", "Lena Quist", "Oskar Fenn", "Ada Rusk",
+        "Ivo Brandt", "Mara Lind", "Teo Varga", "Juno Hale",
     ]
     assert top[0][3] == 6.67 and top[4][3] == 3.9
     totals = S.listening_totals(aggregates).collect()[0]
