@@ -20,21 +20,22 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set for local sessions that lack one."""
-    configured = spark.conf.get(_CHECKPOINT_KEY, None)
-    if configured:
-        return configured.rstrip("/")
+    """The session's shared checkpoint folder, also registered for ``DataFrame.checkpoint``.
+
+    A local session without the setting gets a fresh private folder.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            f"Set {_CHECKPOINT_KEY} to a folder shared by all executors before running jobs."
-        )
-    folder = tempfile.mkdtemp(prefix="earshot-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir().rstrip("/")
+    configured = spark.conf.get(_CHECKPOINT_KEY, None)
+    if sc.getCheckpointDir() is None:
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="earshot-"))
+        else:
+            raise RuntimeError(
+                f"Set {_CHECKPOINT_KEY} to a folder shared by all executors before running jobs."
+            )
+    return (configured or sc.getCheckpointDir()).rstrip("/")
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
