@@ -121,6 +121,18 @@ def hourly_activity(events: DataFrame, time_col: str = "event_time") -> DataFram
     return labelled.groupBy("hour").agg(F.count(F.lit(1)).alias("plays"))
 
 
+def platform_totals(events: DataFrame) -> DataFrame:
+    """``platform, plays, total_minutes``: plays and listening minutes per platform.
+
+    Platforms are compared as exact text (null is its own group). A partial
+    hash aggregate keeps the shuffle to one row per platform and task.
+    """
+    return events.groupBy("platform").agg(
+        F.count(F.lit(1)).alias("plays"),
+        minutes(F.sum("duration_ms")).alias("total_minutes"),
+    )
+
+
 def latest_activity(hourly: DataFrame, buckets: int = 24) -> DataFrame:
     """The ``buckets`` greatest hour labels with plays, as ``hour, plays``."""
     return hourly.orderBy(F.col("hour").desc()).limit(buckets)

@@ -114,6 +114,11 @@ def top_artists(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFram
     return S.top_artists(_aggregates(spark, data_dir), limit)
 
 
+def platform_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and listening minutes per platform."""
+    return S.platform_totals(_events(spark, data_dir))
+
+
 def latest_activity(spark: SparkSession, data_dir: str, buckets: int = 24) -> DataFrame:
     """The latest hours with plays, for the activity chart."""
     return S.latest_activity(hourly_activity(spark, data_dir), buckets)

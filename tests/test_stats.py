@@ -82,6 +82,16 @@ def test_activity_and_recent(spark, topic):
     assert got == want
 
 
+def test_platform_totals(spark, topic):
+    folder, events = topic
+    plays, ms = Counter(), defaultdict(int)
+    for _, _, e in events:
+        plays[e["platform"]] += 1
+        ms[e["platform"]] += e["duration_ms"]
+    got = {r.platform: (r.plays, r.total_minutes) for r in topic_jobs.platform_totals(spark, folder).collect()}
+    assert got == {p: (plays[p], model.minutes(ms[p])) for p in plays}
+
+
 def test_approximations_within_bounds(spark, topic):
     folder, events = topic
     n = len(events)
