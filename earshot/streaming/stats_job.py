@@ -1,18 +1,20 @@
 """The statistics job: running per-artist totals, hourly activity and a recent-events buffer.
 
-:func:`start_running_stats` starts three queries over the same topic, each
-with its own checkpoint holding its offsets and state together:
-
-* the **quarantine**: rejected messages with their reason, appended through
-  the file sink, whose commit log makes each message land exactly once;
-* **artist totals**: a streaming aggregation (plays, summed duration, first
-  arrival) in ``complete`` mode; every micro-batch writes the whole table as
-  a snapshot under its batch id;
-* **hourly activity**: plays per hour label, likewise.
-
-Totals never expire, as in the serving layer they feed. Listening totals,
-top artists and latest activity are answered from the snapshots with the
-batch operators in :mod:`earshot.operators.stats`.
+:func:`start_running_stats` runs one streaming query over the topic. Each
+micro-batch is decoded once and then, inside ``foreachBatch``:
+
+* rejected messages go to the **quarantine** with their reason;
+* the batch's per-artist aggregates (plays, summed duration, first arrival)
+  are merged into the previous **artist totals** snapshot;
+* the batch's plays per hour label are merged into the previous **hourly
+  activity** snapshot.
+
+Every table is written under the batch id, and "previous" is the newest
+completed snapshot with a smaller id, so a replayed batch replaces its own
+output and never adds twice; the query's checkpoint holds the offsets that
+say which batches are done. Totals never expire. Listening totals, top
+artists and latest activity are answered from the snapshots with the batch
+operators in :mod:`earshot.operators.stats`.
 
 :func:`start_recent_buffer` keeps the last ``capacity`` events in arrival
 order: each micro-batch merges its events into the previous snapshot and
@@ -42,61 +44,69 @@ BUFFER_SCHEMA = (
 )
 
 
-def _snapshot_writer(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(batch, table, batch_id)
+def _trigger(trigger: dict | None) -> dict:
+    return trigger or {"availableNow": True}
 
-    return write
 
+def merge_artist_totals(previous: DataFrame, events: DataFrame) -> DataFrame:
+    """Artist totals after adding ``events`` to the ``previous`` totals (:data:`TOTALS_SCHEMA`)."""
+    return (
+        previous.unionByName(S.artist_aggregates(events))
+        .groupBy("artist_name")
+        .agg(
+            F.sum("plays").cast("bigint").alias("plays"),
+            F.sum("total_ms").cast("bigint").alias("total_ms"),
+            F.min("_first").alias("_first"),
+        )
+    )
 
-def _trigger(trigger: dict | None) -> dict:
-    return trigger or {"availableNow": True}
+
+def merge_hourly(previous: DataFrame, events: DataFrame) -> DataFrame:
+    """Hourly activity after adding ``events`` to the ``previous`` counts."""
+    return (
+        previous.unionByName(S.hourly_activity(events))
+        .groupBy("hour")
+        .agg(F.sum("plays").cast("bigint").alias("plays"))
+    )
+
+
+def _stats_writer(root: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        classified = batch.persist()
+        try:
+            rejects = select_where(
+                classified,
+                F.col("outcome") != M.OK,
+                ["seq", "arrival_time", "key", "value", F.col("outcome").alias("reason")],
+            )
+            write_snapshot(rejects, f"{root}/quarantine", batch_id)
+            events = select_where(
+                classified, F.col("outcome") == M.OK, ["seq", "arrival_time", *M.NORMALIZED_FIELDS]
+            )
+            totals = latest_snapshot(spark, f"{root}/artist_totals", TOTALS_SCHEMA, before=batch_id)
+            write_snapshot(merge_artist_totals(totals, events), f"{root}/artist_totals", batch_id)
+            hourly = latest_snapshot(spark, f"{root}/hourly_activity", HOURLY_SCHEMA, before=batch_id)
+            write_snapshot(merge_hourly(hourly, events), f"{root}/hourly_activity", batch_id)
+        finally:
+            classified.unpersist()
+
+    return write
 
 
 def start_running_stats(
     messages: DataFrame, root: str, trigger: dict | None = None
 ) -> list[StreamingQuery]:
-    """Start the quarantine, artist-totals and hourly-activity queries under ``root``."""
+    """Start the statistics query under ``root``: quarantine, artist totals and hourly activity."""
     classified = M.classify_messages(messages)
-    rejects = select_where(
-        classified,
-        F.col("outcome") != M.OK,
-        ["seq", "arrival_time", "key", "value", F.col("outcome").alias("reason")],
-    )
-    events = select_where(
-        classified, F.col("outcome") == M.OK, ["seq", "arrival_time", *M.NORMALIZED_FIELDS]
-    )
     with state_partitions(messages.sparkSession):
-        return _start_stats_queries(rejects, events, root, trigger)
-
-
-def _start_stats_queries(
-    rejects: DataFrame, events: DataFrame, root: str, trigger: dict | None
-) -> list[StreamingQuery]:
-    quarantine = (
-        rejects.writeStream.format("parquet")
-        .option("path", f"{root}/quarantine")
-        .option("checkpointLocation", f"{root}/checkpoints/quarantine")
-        .trigger(**_trigger(trigger))
-        .start()
-    )
-    totals = (
-        S.artist_aggregates(events)
-        .writeStream.outputMode("complete")
-        .foreachBatch(_snapshot_writer(f"{root}/artist_totals"))
-        .option("checkpointLocation", f"{root}/checkpoints/artist_totals")
-        .trigger(**_trigger(trigger))
-        .start()
-    )
-    hourly = (
-        S.hourly_activity(events)
-        .writeStream.outputMode("complete")
-        .foreachBatch(_snapshot_writer(f"{root}/hourly_activity"))
-        .option("checkpointLocation", f"{root}/checkpoints/hourly_activity")
-        .trigger(**_trigger(trigger))
-        .start()
-    )
-    return [quarantine, totals, hourly]
+        query = (
+            classified.writeStream.foreachBatch(_stats_writer(root))
+            .option("checkpointLocation", f"{root}/checkpoints/stats")
+            .trigger(**_trigger(trigger))
+            .start()
+        )
+    return [query]
 
 
 def artist_totals_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +126,8 @@ def hourly_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/quarantine")
+    """Every quarantined message: ``seq, arrival_time, key, value, reason``."""
+    return spark.read.parquet(f"{root}/quarantine").drop("batch")
 
 
 def running_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
