@@ -92,10 +92,8 @@ def ingest_to_topic(
 
     sent = Observation("sent")
     events = H.canonicalize_history(rows, now).observe(sent, F.count(F.lit(1)).alias("n"))
-    messages = H.encode_play_events(events).withColumn(
-        "_order", F.struct(*[F.col(c) for c in position])
-    )
-    write_keyed_messages(messages, messages_path, n=partitions, order_col="_order")
+    messages = H.encode_play_events(events)
+    write_keyed_messages(messages, messages_path, n=partitions, order_cols=position)
 
     errors = Observation("errors")
     rejects = H.history_rejects(rows, now).observe(errors, F.count(F.lit(1)).alias("n"))

@@ -67,26 +67,27 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFram
     )
 
 
-def keyed_partition(key_col: str, order_col: str, n: int):
-    """Output partition for a keyed message: a hash of the key, or of ``order_col`` for null keys."""
-    return F.pmod(
-        F.coalesce(F.xxhash64(F.col(key_col)), F.xxhash64(F.col(order_col))), F.lit(n)
-    ).cast("int")
+def keyed_partition(key_col: str, order_cols: list[str], n: int):
+    """Output partition for a keyed message: a hash of the key, or of its position for null keys."""
+    position = F.xxhash64(*[F.col(c) for c in order_cols])
+    return F.pmod(F.coalesce(F.xxhash64(F.col(key_col)), position), F.lit(n)).cast("int")
 
 
 def write_keyed_messages(
-    messages: DataFrame, path: str, n: int = 8, order_col: str = "seq"
+    messages: DataFrame, path: str, n: int = 8, order_cols: list[str] | None = None
 ) -> None:
-    """Write messages to ``path`` in ``n`` keyed partitions, ordered by ``order_col`` within each.
+    """Write messages to ``path`` in ``n`` keyed partitions, ordered by ``order_cols`` within each.
 
     Partition ``p`` is the folder ``out_partition=p``. Messages of one key
-    share a partition; null keys are spread by their position, since they
-    carry no affinity. ``order_col`` may be a struct column.
+    share a partition and each partition is written by one task, sorted by
+    ``order_cols`` (default ``seq``); null keys are spread by position,
+    since they carry no affinity.
     """
+    order = order_cols or ["seq"]
     (
-        messages.withColumn("out_partition", keyed_partition("key", order_col, n))
+        messages.withColumn("out_partition", keyed_partition("key", order, n))
         .repartition(n, "out_partition")
-        .sortWithinPartitions("out_partition", order_col)
+        .sortWithinPartitions("out_partition", *order)
         .write.mode("errorifexists")
         .partitionBy("out_partition")
         .parquet(path)
