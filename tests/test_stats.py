@@ -194,3 +194,24 @@ def test_sample_history_ties_and_rounding(spark):
     assert top[0][3] == 6.67 and top[4][3] == 3.9
     totals = S.listening_totals(aggregates).collect()[0]
     assert tuple(totals) == (0.63, 37.91, 12)
+
+
+def test_empty_topic(spark):
+    from earshot.operators import leaderboard as L
+
+    messages = spark.createDataFrame(
+        [],
+        "seq bigint, topic_partition int, msg_offset bigint, arrival_time timestamp, key binary, value binary",
+    )
+    events = M.normalize_events(messages)
+    aggregates = S.artist_aggregates(events)
+    assert S.top_artists(aggregates).count() == 0
+    assert tuple(S.listening_totals(events).collect()[0]) == (0.0, 0.0, 0)
+    snap = S.leaderboard_snapshot(aggregates).collect()[0]
+    assert (snap.top5, snap.total) == ([], 0)
+    assert S.hourly_activity(events).count() == 0
+    assert S.recent_events(events).count() == 0
+    assert L.leaderboard_feed(events).count() == 0
+    assert K.approx_artist_count(events).collect()[0].artists_estimate == 0.0
+    assert K.approx_top_artists(events).count() == 0
+    assert M.message_outcomes(messages).count() == 0
