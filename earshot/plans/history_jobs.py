@@ -9,6 +9,7 @@ checkpoint folder and return it read back.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,6 +22,9 @@ from earshot.sources.history import parse_history_csv, read_history_files, read_
 from earshot.sources.topic import read_keyed_messages, write_keyed_messages
 
 
+_log = logging.getLogger(__name__)
+
+
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{data_dir}/history_rows.parquet"
     return spread(read_history_rows(spark, path), path)
@@ -85,7 +89,8 @@ def ingest_to_topic(
 
     Messages are written keyed by artist, file order within each partition,
     with their position columns kept beside ``key`` and ``value``. Counts are
-    observed while writing, without another pass over the input.
+    observed while writing, without another pass over the input, and kept in
+    a one-row ``summary`` table (``sent, errors``) beside the messages.
     """
     root = job_folder(spark, "ingest")
     messages_path, quarantine_path = f"{root}/messages", f"{root}/quarantine"
@@ -98,7 +103,13 @@ def ingest_to_topic(
     errors = Observation("errors")
     rejects = H.history_rejects(rows, now).observe(errors, F.count(F.lit(1)).alias("n"))
     rejects.write.parquet(quarantine_path)
-    return IngestResult(messages_path, quarantine_path, sent.get["n"], errors.get["n"])
+
+    result = IngestResult(messages_path, quarantine_path, sent.get["n"], errors.get["n"])
+    spark.createDataFrame([(result.sent, result.errors)], "sent bigint, errors bigint").write.parquet(
+        f"{root}/summary"
+    )
+    _log.info("ingest into %s: sent %d, errors %d", root, result.sent, result.errors)
+    return result
 
 
 def history_to_topic(spark: SparkSession, data_dir: str, now: str = H.DEFAULT_NOW) -> DataFrame:

@@ -61,6 +61,8 @@ def test_ingest_observes_counts(spark, data_root):
     assert result.sent == spark.read.parquet(result.messages_path).count()
     assert result.errors == spark.read.parquet(result.quarantine_path).count()
     assert result.sent + result.errors == rows.count()
+    summary = spark.read.parquet(result.messages_path.rsplit("/", 1)[0] + "/summary").collect()[0]
+    assert (summary.sent, summary.errors) == (result.sent, result.errors)
 
 
 def test_csv_files_to_topic(spark, data_root):
