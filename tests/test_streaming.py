@@ -121,3 +121,14 @@ def test_feed_job_equals_batch(spark, data_root):
     streamed = _rows(feed.leaderboard_feed_job(spark, d), ["tick_time"])
     batch = _rows(L.leaderboard_feed(M.normalize_events(read_messages(spark, f"{d}/play_messages.parquet"))), ["tick_time"])
     assert streamed == batch
+
+
+def test_topic_stored_as_a_folder(spark, data_root, tmp_path):
+    table = read_messages(spark, f"{data_root}/sf0.001/play_messages.parquet")
+    folder = tmp_path / "topic"
+    table.repartition(3).write.parquet(str(folder / "play_messages.parquet"))
+    copied = topic_stream.read_play_messages(spark, str(folder))
+    assert copied.exceptAll(table).count() == 0 and table.exceptAll(copied).count() == 0
+    assert topic_jobs.top_artists(spark, str(folder)).collect() == topic_jobs.top_artists(
+        spark, f"{data_root}/sf0.001"
+    ).collect()
