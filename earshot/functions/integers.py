@@ -24,8 +24,6 @@ _PY_SPACE_CLASS = (
 
 _INT_TEXT = rf"^{_PY_SPACE_CLASS}*([+-]?[0-9]+(?:_[0-9]+)*){_PY_SPACE_CLASS}*$"
 
-_MIN_LONG = -9223372036854775808.0
-_MAX_LONG_EXCLUSIVE = 9223372036854775808.0
 
 
 @functools.lru_cache(maxsize=1)
@@ -63,14 +61,6 @@ def int_from_text_sql(text: str) -> str:
     )
 
 
-def long_from_double_sql(value: str) -> str:
-    """SQL: truncate a double toward zero into a bigint; null when not finite or out of range."""
-    return (
-        f"CASE WHEN {value} >= {int(_MIN_LONG)}.0D AND {value} < {int(_MAX_LONG_EXCLUSIVE)}.0D "
-        f"THEN TRY_CAST({value} AS BIGINT) END"
-    )
-
-
 def int_from_text(column: str) -> Column:
     """Column version of :func:`int_from_text_sql` for a named column."""
     return F.expr(int_from_text_sql(f"`{column}`"))

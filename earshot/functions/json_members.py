@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.functions.integers import int_from_text_sql, long_from_double_sql
+from earshot.functions.integers import int_from_text_sql
 from earshot.functions.sqltext import ident, lit
 
 # Marker prefix for non-finite number literals (NUL cannot occur raw in valid JSON text).
@@ -106,22 +106,25 @@ def starts_object_sql(text: str) -> str:
 def with_members(df: DataFrame, obj_col: str, names: list[str]) -> DataFrame:
     """Stage members of a VARIANT object as columns, each looked up once.
 
-    For member ``n`` adds ``_m_n`` (the member VARIANT), ``_j_n`` (its compact
-    JSON text) and ``_s_n`` (its value when it is a string). The
-    :class:`Member` accessors build cheap expressions over these columns.
+    For member ``n`` adds ``_m_n`` (the member VARIANT), ``_t_n`` (its type,
+    from ``schema_of_variant``: ``STRING``, ``VOID`` for JSON null, a number
+    type, ``BOOLEAN``, ``ARRAY<...>`` or ``OBJECT<...>``; null when absent) and
+    ``_s_n`` (its value when it is a string). The :class:`Member` accessors
+    dispatch on the type, so JSON text is rendered only for the rare
+    non-string values that need it.
     """
     obj = ident(obj_col)
     looked_up = df.selectExpr(
         "*",
         *[f"try_variant_get({obj}, {lit('$.' + n)}, 'variant') AS {ident('_m_' + n)}" for n in names],
     )
-    as_json = looked_up.selectExpr(
-        "*", *[f"to_json({ident('_m_' + n)}) AS {ident('_j_' + n)}" for n in names]
+    typed = looked_up.selectExpr(
+        "*", *[f"schema_of_variant({ident('_m_' + n)}) AS {ident('_t_' + n)}" for n in names]
     )
-    return as_json.selectExpr(
+    return typed.selectExpr(
         "*",
         *[
-            f"CASE WHEN startswith({ident('_j_' + n)}, {lit(chr(34))}) "
+            f"CASE WHEN {ident('_t_' + n)} = 'STRING' "
             f"THEN try_variant_get({ident('_m_' + n)}, '$', 'string') END AS {ident('_s_' + n)}"
             for n in names
         ],
@@ -142,29 +145,37 @@ class Member:
 
     def __init__(self, name: str):
         self.name = name
-        self.j = ident(f"_j_{name}")
+        self.m = ident(f"_m_{name}")
+        self.t = ident(f"_t_{name}")
         self.s = ident(f"_s_{name}")
 
     @property
     def present(self) -> str:
-        return f"({self.j} IS NOT NULL)"
+        return f"({self.t} IS NOT NULL)"
+
+    def _container(self) -> str:
+        return f"({self.t} LIKE 'ARRAY%' OR {self.t} LIKE 'OBJECT%')"
 
     @property
     def text(self) -> str:
         """Strings as they are, JSON null as null, other values as compact JSON text."""
         return (
-            f"CASE WHEN {self.j} = 'null' THEN CAST(NULL AS STRING) "
-            f"WHEN {self.s} IS NOT NULL THEN coalesce({_nonfinite_text(self.s)}, {self.s}) "
-            f"ELSE {self.j} END"
+            f"CASE WHEN {self.t} = 'VOID' THEN CAST(NULL AS STRING) "
+            f"WHEN {self.t} = 'STRING' THEN coalesce({_nonfinite_text(self.s)}, {self.s}) "
+            f"WHEN {self.t} IS NOT NULL THEN to_json({self.m}) END"
         )
 
     @property
     def truthy(self) -> str:
         """Python truthiness: absent, null, false, 0, 0.0, '', [] and {} are falsy."""
-        j = self.j
-        empties = ", ".join(lit(x) for x in ("null", "false", '""', "[]", "{}"))
-        falsy = f"{j} IN ({empties}) OR ({j} RLIKE '^-?[0-9]' AND TRY_CAST({j} AS DOUBLE) = 0)"
-        return f"({j} IS NOT NULL AND NOT coalesce({falsy}, false))"
+        t, m = self.t, self.m
+        return (
+            f"CASE WHEN {t} IS NULL OR {t} = 'VOID' THEN false "
+            f"WHEN {t} = 'STRING' THEN {self.s} <> '' "
+            f"WHEN {t} = 'BOOLEAN' THEN coalesce(try_variant_get({m}, '$', 'boolean'), false) "
+            f"WHEN {self._container()} THEN to_json({m}) NOT IN ('[]', '{{}}') "
+            f"ELSE coalesce(try_variant_get({m}, '$', 'double') <> 0, true) END"
+        )
 
     @property
     def integer(self) -> str:
@@ -174,11 +185,10 @@ class Member:
         ``false`` 0, integer text is read; null, other text, non-finite numbers,
         arrays, objects and values past 64 bits give null.
         """
-        j, s = self.j, self.s
+        t, s = self.t, self.s
         return (
-            f"CASE WHEN {j} = 'true' THEN 1L WHEN {j} = 'false' THEN 0L "
-            f"WHEN {s} IS NOT NULL THEN CASE WHEN ({_nonfinite_text(s)}) IS NULL "
+            f"CASE WHEN {t} = 'STRING' THEN CASE WHEN ({_nonfinite_text(s)}) IS NULL "
             f"THEN {int_from_text_sql(s)} END "
-            f"WHEN {j} RLIKE '^-?[0-9]+$' THEN TRY_CAST({j} AS BIGINT) "
-            f"WHEN {j} RLIKE '^-?[0-9]' THEN {long_from_double_sql(f'TRY_CAST({j} AS DOUBLE)')} END"
+            f"WHEN {t} IS NULL OR {t} = 'VOID' OR {self._container()} THEN CAST(NULL AS BIGINT) "
+            f"ELSE try_variant_get({self.m}, '$', 'bigint') END"
         )
