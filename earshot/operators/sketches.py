@@ -1,32 +1,20 @@
 """Approximate artist statistics with bounded memory.
 
 * :func:`approx_artist_count` uses Spark's HyperLogLog sketch aggregate.
-* :func:`approx_top_artists` uses mergeable Misra-Gries summaries: each task
-  folds its Arrow batches into at most ``capacity`` counters, so memory per
-  task does not grow with the number of distinct artists. Summed summaries
-  under-count any artist by at most ``N / (capacity + 1)``, where ``N`` is
-  the number of events; ``capacity = ceil(1 / epsilon)`` keeps the error
-  under ``epsilon * N``.
+* :func:`approx_top_artists` uses Spark's frequent-items sketch
+  (``approx_top_k``): each task keeps a fixed-size map of counters that is
+  merged across tasks, so memory does not grow with the number of distinct
+  artists, and every estimate is within ``epsilon * N`` of the true count,
+  ``N`` being the number of events.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The pandas functions below run in Python workers; ship them with the task
-# so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_SUMMARY_SCHEMA = "artist_is_null boolean, artist string, weight bigint"
-
 
 def approx_artist_count(events: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """One row: ``artists_estimate``, the approximate number of distinct artists (null counts once).
@@ -46,61 +34,29 @@ def approx_artist_count(events: DataFrame, lg_config_k: int = 16) -> DataFrame:
     )
 
 
-def _prune(counts: dict, capacity: int) -> dict:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest count, keep positives."""
-    if len(counts) <= capacity:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[capacity]
-    return {a: c - cut for a, c in counts.items() if c > cut}
-
-
-def _summaries(capacity: int, spares: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        seen_spares: dict = {}
-        for pdf in batches:
-            names = pdf["artist_name"]
-            sizes = (
-                pd.DataFrame({"n": names.isna(), "a": names.fillna("")})
-                .groupby(["n", "a"], sort=False)
-                .size()
-            )
-            for key, c in sizes.items():
-                counts[key] = counts.get(key, 0) + int(c)
-            if len(seen_spares) < spares:
-                for key in sizes.index[:spares]:
-                    seen_spares.setdefault(key, 0)
-            counts = _prune(counts, capacity)
-        rows = dict(seen_spares)
-        rows.update(counts)
-        if rows:
-            yield pd.DataFrame(
-                {
-                    "artist_is_null": [k[0] for k in rows],
-                    "artist": [None if k[0] else k[1] for k in rows],
-                    "weight": list(rows.values()),
-                }
-            )
-
-    return summarize
-
-
 def approx_top_artists(events: DataFrame, k: int = 10, epsilon: float = 0.001) -> DataFrame:
     """``rank, artist, plays_estimate`` for the ``k`` artists with the largest estimates.
 
-    Every estimate is at most ``epsilon * N`` below the true play count and
-    never above it. Each task also keeps up to ``k`` zero-weight artists, so
-    ``min(k, artists)`` rows come out even when all counters cancel.
+    Uses Spark's frequent-items sketch (``approx_top_k``), a fixed-size,
+    mergeable buffer per task. Tracking ``8 / epsilon`` items keeps every
+    estimate within ``epsilon * N`` of the true count even when the sketch
+    rounds its map down to a power of two. The sketch skips null artists, so
+    their exact count (``count_if``) joins the candidates before ranking.
     """
-    capacity = math.ceil(1 / epsilon)
-    summaries = events.select("artist_name").mapInPandas(
-        _summaries(capacity, k), _SUMMARY_SCHEMA
-    )
-    merged = summaries.groupBy("artist_is_null", "artist").agg(
-        F.sum("weight").cast("bigint").alias("plays_estimate")
+    tracked = min(1_000_000, max(k, math.ceil(8 / epsilon)))
+    sketch = events.agg(
+        F.expr(f"approx_top_k(artist_name, {k}, {tracked})").alias("_top"),
+        F.count_if(F.col("artist_name").isNull()).alias("_nulls"),
     )
-    order = [F.col("plays_estimate").desc(), F.col("artist_is_null"), F.col("artist")]
-    top = merged.orderBy(*order).limit(k)
+    null_entry = F.when(
+        F.col("_nulls") > 0,
+        F.array(F.struct(F.lit(None).cast("string").alias("item"), F.col("_nulls").alias("count"))),
+    ).otherwise(F.array().cast("array<struct<item:string,count:bigint>>"))
+    candidates = sketch.select(
+        F.inline(F.concat(F.coalesce(F.col("_top"), F.array().cast("array<struct<item:string,count:bigint>>")), null_entry))
+    ).select(F.col("item").alias("artist"), F.col("count").cast("bigint").alias("plays_estimate"))
+    order = [F.col("plays_estimate").desc(), F.col("artist").asc_nulls_first()]
+    top = candidates.orderBy(*order).limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"),
         "artist",

@@ -109,7 +109,7 @@ def test_approximations_within_bounds(spark, topic):
         assert artists[r.artist] >= kth - 0.002 * n
 
 
-def test_misra_gries_with_small_capacity(spark):
+def test_top_artist_sketch_on_skewed_input(spark):
     # Skewed made-up artists: one holds a third of the plays.
     names = ["hot"] * 3000 + [f"a{i % 500}" for i in range(6000)] + [None] * 50
     events = spark.createDataFrame([(n,) for n in names], "artist_name string").repartition(4)
