@@ -132,3 +132,16 @@ def test_topic_stored_as_a_folder(spark, data_root, tmp_path):
     assert topic_jobs.top_artists(spark, str(folder)).collect() == topic_jobs.top_artists(
         spark, f"{data_root}/sf0.001"
     ).collect()
+
+
+def test_emit_once_windows_are_final_and_live_windows_have_minute_bounds(spark, data_root):
+    from datetime import timedelta
+
+    d = f"{data_root}/sf0.001"
+    emitted = {(r.window_start, r.artist_name): tuple(r) for r in window_job.window_report_emit_once(spark, d).collect()}
+    batch = {(r.window_start, r.artist_name): tuple(r) for r in topic_jobs.format_window_report(spark, d).collect()}
+    assert emitted and set(emitted) <= set(batch)
+    assert all(emitted[key] == batch[key] for key in emitted)
+    live = window_job.live_window_report(spark, d).collect()
+    assert live and all(r.window_end - r.window_start == timedelta(seconds=60) for r in live)
+    assert sum(r.total_ms for r in live) == sum(r[3] for r in batch.values())
