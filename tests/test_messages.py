@@ -116,8 +116,6 @@ def test_topic_tables(spark, data_root, table_set):
     # Re-key by position so the shared checker can index the values.
     index = {seq: i for i, seq in enumerate(ordered)}
     vals = [values[s] for s in ordered]
-    from pyspark.sql import functions as F
-
     mapping = spark.createDataFrame(list(index.items()), "seq bigint, pos bigint")
     renumbered = messages.join(mapping, "seq").drop("seq").withColumnRenamed("pos", "seq")
     _check_all(spark, renumbered, vals)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from earshot.operators import leaderboard as L
 from earshot.operators import messages as M
 from earshot.operators import stats as S
-from earshot.operators import windows as W
 from earshot.plans import topic_jobs
 from earshot.streaming import feed, stats_job, topic_stream, window_job
 from earshot.sources.topic import read_messages

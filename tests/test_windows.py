@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 
 import model
 
-from earshot.operators import messages as M
 from earshot.operators import windows as W
 from earshot.plans import topic_jobs
 from earshot.sources.topic import read_messages
