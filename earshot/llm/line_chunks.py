@@ -55,9 +55,10 @@ def remove_repeated_chunks(documents: DataFrame, id_column: str = "doc_id", text
     texts = documents.select(
         documents[id_column].cast("long").alias("id"), F.coalesce(documents[text_column], F.lit("")).alias("text")
     )
+    # The outer forms of posexplode and inline keep Spark from filtering on the array first, which would chunk twice.
     placed = (
         _in_chunks(texts.where("id is not null"))
-        .select("id", F.posexplode("chunks").alias("no", "chunk"))
+        .select("id", F.posexplode_outer("chunks").alias("no", "chunk"))
         .where(F.length("chunk") >= LEAST_CHARS)
         .select("id", "no", F.xxhash64("chunk").alias("hash"))
     )
@@ -69,7 +70,7 @@ def remove_repeated_chunks(documents: DataFrame, id_column: str = "doc_id", text
     place = F.col("id").cast("decimal(19,0)") * F.lit(10**10).cast("decimal(11,0)") + F.col("no")
     compared = (
         _in_chunks(texts.join(to_compare, "id"))
-        .select("id", F.inline(F.transform(F.array_intersect(every, "nos"), chunk_of)))
+        .select("id", F.inline_outer(F.transform(F.array_intersect(every, "nos"), chunk_of)))
         .withColumn("place", place)
     )
     firsts = compared.groupBy("chunk").agg(F.min("place").alias("first"))

@@ -9,11 +9,14 @@ similarity, and only pairs with a fair estimate are compared on all shingles.
 Work stays proportional to the documents:
 
 * Documents with equal sets are one class, of which only one is compared.
-* Hashes retained by a single class are dropped. Of the others a document
-  enters the lists of its rarest ones only: two sketches that share
-  ``ceil(s / 2)`` of their ``s`` hashes also share one of the rarest half.
-* A long list isn't paired with itself. Its members are first compared with a
-  leader. Then only those outside the list's largest group are compared with
+* A short sketch of ``FIRST_LOOK`` hashes is taken of every document. Only
+  classes that share enough of it with others are looked at further.
+* A document enters the inverted lists of its rarest hashes only. If similar
+  documents share at least ``t`` of ``s`` retained hashes, they also share one
+  of the ``s - t + 1`` rarest, with ``t - 1`` more to come. A passage that many documents quote therefore
+  brings together only those that consist mostly of it.
+* A long list isn't paired with itself. Its members are first compared with
+  one leader. Then only those outside the list's largest group are compared with
   the other members.
 """
 
@@ -31,10 +34,10 @@ from earshot.llm.components import connected_components
 from earshot.llm.words import BLANK_SEPARATED, hashed_words, scramble, slices
 from earshot.session import shared_folder
 
-SKETCH_SIZE = 64
-LEADER_ROUNDS = 2
-#: The estimate has a standard error of 0.05 at a similarity of 0.8. Six of those below it, a pair isn't compared.
-LEAST_ESTIMATE = 0.5
+SKETCH_SIZE = 256
+FIRST_LOOK = 32
+#: Standard errors by which a sketch may fall short of the expected overlap.
+MARGIN = 6
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -64,8 +67,8 @@ def _list_array(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(parts) if parts else np.empty(0, np.int64)))
 
 
-def sketches(documents: DataFrame, width: int, id_column: str, text_column: str) -> DataFrame:
-    """``id, n_shingles, digest`` of the whole set, and ``sketch`` with its smallest hashes."""
+def sketches(documents: DataFrame, width: int, size: int) -> DataFrame:
+    """``id, n_shingles, digest`` of the whole set, and ``sketch`` with its ``size`` smallest hashes."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,18 +76,16 @@ def sketches(documents: DataFrame, width: int, id_column: str, text_column: str)
             for found in shingle_sets(batch.column(1), width):
                 sizes.append(len(found))
                 digests.append(hashlib.blake2b(found, digest_size=16).digest())
-                smallest.append(found[:SKETCH_SIZE].copy())
+                smallest.append(found[:size].copy())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), _list_array(smallest)],
                 ["id", "n_shingles", "digest", "sketch"],
             )
 
-    return _ids_and_texts(documents, id_column, text_column).mapInArrow(
-        build, "id long, n_shingles long, digest binary, sketch array<long>"
-    )
+    return documents.mapInArrow(build, "id long, n_shingles long, digest binary, sketch array<long>")
 
 
-def full_sets(documents: DataFrame, width: int, id_column: str, text_column: str) -> DataFrame:
+def full_sets(documents: DataFrame, width: int) -> DataFrame:
     """``id, shingles``: all shingle hashes of each document."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,76 +95,96 @@ def full_sets(documents: DataFrame, width: int, id_column: str, text_column: str
                 found = _list_array(list(shingle_sets(part.column(1), width)))
                 yield pa.RecordBatch.from_arrays([part.column(0), found], ["id", "shingles"])
 
-    return _ids_and_texts(documents, id_column, text_column).mapInArrow(build, "id long, shingles array<long>")
+    return documents.mapInArrow(build, "id long, shingles array<long>")
+
 
+def _least_common(percent: int, size: int) -> Column:
+    """How many of ``size`` retained hashes a document shares at least with any similar one.
+
+    A sketch that holds the whole set shares them for certain. Of a larger set
+    it is a sample of the union, drawn without putting back.
+    """
+    share = percent / 100
+    whole = F.col("n_shingles") * (2 - 1 / share)
+    error = F.sqrt(share * (1 - share) * size * (1 - share * size / F.col("n_shingles")))
+    sample = share * size - MARGIN * error
+    return F.greatest(F.lit(1), F.ceil(F.when(F.col("n_shingles") <= size, whole).otherwise(sample)))
 
-def _ids_and_texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    return documents.select(documents[id_column].cast("long").alias("id"), documents[text_column].alias("text"))
 
+def _postings(sets: DataFrame, percent: int) -> DataFrame:
+    """``value, id`` for the rarest retained hashes of each class that another class retains too.
 
-def _postings(classes: DataFrame) -> DataFrame:
-    """``value, id`` for the rarest retained hashes of each class that another class retains too."""
-    retained = classes.select("id", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
+    ``rest`` counts the shared hashes from this one on, in order of rarity.
+    ``weight`` is high for a document whose hashes many others hold, such as
+    the original of many altered copies.
+    """
+    own = ["id", "n_shingles", "kept", "needed"]
+    retained = (
+        sets.select("id", F.size("shingles").alias("n_shingles"), F.slice("shingles", 1, SKETCH_SIZE).alias("sketch"))
+        .withColumn("kept", F.size("sketch"))
+        .withColumn("needed", _least_common(percent, SKETCH_SIZE))
+        .select(*own, F.explode("sketch").alias("value"))
+    )
     shared = retained.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
-    by_rarity = F.array_sort(F.collect_list(F.struct("holders", "value")))
     # Hashes of one holder are the rarest and come first, though they need no list.
-    alone = F.col("kept") - F.size("ranked")
-    wanted = F.col("kept") - F.ceil(F.col("kept") / 2) + 1 - alone
+    lists = F.size("ranked") - F.col("needed") + 1
+    entry = lambda x, i: F.struct(x["value"].alias("value"), (F.size("ranked") - i).alias("rest"))
     return (
         retained.join(shared, "value")
-        .groupBy("id", "kept")
-        .agg(by_rarity.alias("ranked"))
-        .where(wanted > 0)
-        .select("id", F.explode(F.slice("ranked", F.lit(1), wanted.cast("int"))).alias("entry"))
-        .select(F.col("entry.value").alias("value"), "id")
+        .groupBy(*own)
+        .agg(F.array_sort(F.collect_list(F.struct("holders", "value"))).alias("ranked"), F.sum("holders").alias("weight"))
+        .where(lists > 0)
+        .select("id", "n_shingles", "needed", "weight", F.inline(F.slice(F.transform("ranked", entry), F.lit(1), lists.cast("int"))))
     )
 
 
-def _estimate(a: Column, b: Column) -> Column:
-    """Share of the smallest hashes of both sets together that both sets hold."""
-    smallest = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH_SIZE)
-    return F.size(F.array_intersect(smallest, F.array_intersect(a, b))) / F.size(smallest)
-
-
-def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full sets are at least ``percent`` similar."""
-    small = classes.select("id", "n_shingles", "sketch")
-    near = (
-        pairs.join(small.toDF("a", "size_a", "sketch_a"), "a")
-        .join(small.toDF("b", "size_b", "sketch_b"), "b")
-        .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-        .where(_estimate(F.col("sketch_a"), F.col("sketch_b")) >= LEAST_ESTIMATE)
-        .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
-    )
+    share = percent / 100
+    # Of the smallest hashes of both sets together, those that both sets hold estimate the similarity.
+    small_a, small_b = (F.slice(name, 1, SKETCH_SIZE) for name in ("set_a", "set_b"))
+    union = F.slice(F.array_sort(F.array_union(small_a, small_b)), 1, SKETCH_SIZE)
+    estimate = F.size(F.array_intersect(union, F.array_intersect(small_a, small_b))) / F.size(union)
     common = F.size(F.array_intersect("set_a", "set_b"))
     return (
-        near.join(sets.toDF("a", "set_a"), "a")
-        .join(sets.toDF("b", "set_b"), "b")
-        .select("a", "b", "sizes", common.alias("common"))
-        .where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common")))
+        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
+        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
+        .where(estimate >= share - MARGIN * (share * (1 - share) / SKETCH_SIZE) ** 0.5)
+        .where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common))
         .select("a", "b")
     )
 
 
-def _with_leaders(postings: DataFrame, turn: int) -> DataFrame:
-    """Each member of a list with the list's leader, another one in each turn."""
-    order = F.struct(F.xxhash64("id", F.lit(turn)), "id")
-    leaders = postings.groupBy("value").agg(F.min(order)["id"].alias("b"))
-    pairs = postings.join(leaders, "value").where("id <> b")
-    return pairs.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
+def _with_leaders(postings: DataFrame) -> DataFrame:
+    """Each document with the leader that most of its lists have.
+
+    Altered copies are often closer to their original than to each other, so
+    the member of most weight leads.
+    """
+    leaders = postings.groupBy("value").agg(F.max(F.struct("weight", "id"))["id"].alias("leader"))
+    met = postings.join(leaders, "value").groupBy("id", "leader").agg(F.count("*").alias("lists"))
+    usual = met.where("id <> leader").groupBy("id").agg(F.max(F.struct("lists", "leader"))["leader"].alias("leader"))
+    return usual.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
 
 
-def _across_groups(postings: DataFrame, components: DataFrame) -> DataFrame:
+def _across_groups(postings: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs within a list that aren't connected yet: members outside its largest group with all others."""
-    placed = postings.join(components, "id", "left").select("value", "id", F.coalesce("component", "id").alias("group"))
+    placed = postings.join(components, "id", "left").withColumn("group", F.coalesce("component", "id"))
     groups = placed.groupBy("value", "group").agg(F.count("*").alias("members"))
     largest = groups.groupBy("value").agg(
         F.max(F.struct("members", "group"))["group"].alias("largest"), F.count("*").alias("groups")
     )
-    open_lists = placed.join(largest.where("groups > 1"), "value")
-    apart = open_lists.where("group <> largest").select("value", F.col("id").alias("one"), F.col("group").alias("group_one"))
-    pairs = apart.join(open_lists, "value").where("group <> group_one and (group = largest or id < one)")
-    return pairs.select(F.least("id", "one").alias("a"), F.greatest("id", "one").alias("b")).distinct()
+    columns = ["value", "id", "group", "largest", "n_shingles", "needed", "rest"]
+    open_lists = placed.join(largest.where("groups > 1"), "value").select(columns)
+    apart = open_lists.where("group <> largest").toDF("value", *(f"{name}_a" for name in columns[1:]))
+    alike = f"100 * least(n_shingles, n_shingles_a) >= {percent} * greatest(n_shingles, n_shingles_a)"
+    # At the rarest hash that two documents share, all others that they share are still to come.
+    whole = f"greatest(n_shingles, n_shingles_a) <= {SKETCH_SIZE}"
+    common = f"if({whole}, {percent} * (n_shingles + n_shingles_a) / {100 + percent}, greatest(needed, needed_a))"
+    pairs = apart.join(open_lists, "value").where(
+        f"group <> group_a and (group = largest or id < id_a) and {alike} and least(rest, rest_a) >= {common}"
+    )
+    return pairs.select(F.least("id", "id_a").alias("a"), F.greatest("id", "id_a").alias("b")).distinct()
 
 
 def near_duplicate_groups(
@@ -184,33 +205,26 @@ def near_duplicate_groups(
     are alike. Other columns are ignored.
     """
     shared_folder(documents.sparkSession)
-    sketched = sketches(documents, width, id_column, text_column).checkpoint()
-    same = (
-        sketched.where("n_shingles > 0 and id is not null")
-        .groupBy("digest")
-        .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
-        .checkpoint()
-    )
-    classes = same.dropDuplicates(["id"]).select("id", "n_shingles", "sketch")
-    copies = (
-        sketched.where("n_shingles > 0 and id is not null")
-        .join(same.select("digest", F.col("id").alias("b")), "digest")
-        .select(F.col("id").alias("a"), "b")
-        .where("a <> b")
+    texts = documents.select(documents[id_column].cast("long").alias("id"), documents[text_column].alias("text"))
+    looked_at = sketches(texts, width, FIRST_LOOK).checkpoint()
+    filled = looked_at.where("n_shingles > 0 and id is not null")
+    leading = filled.groupBy("digest").agg(F.min("id").alias("b")).checkpoint()
+    copies = filled.join(leading, "digest").where("id <> b").select(F.col("id").alias("a"), "b")
+    first = (
+        filled.join(leading.select(F.col("b").alias("id")), "id", "left_semi")
+        .withColumn("needed", _least_common(percent, FIRST_LOOK))
+        .select("id", "needed", F.explode("sketch").alias("value"))
     )
-    postings = _postings(classes).checkpoint()
-    compared = documents.join(postings.select(F.col("id").alias(id_column)).distinct(), id_column, "left_semi")
-    sets = full_sets(compared, width, id_column, text_column).dropDuplicates(["id"]).checkpoint()
-
-    links = None
-    for turn in range(LEADER_ROUNDS):
-        found = _confirmed(_with_leaders(postings, turn), classes, sets, percent)
-        links = found if links is None else links.union(found)
-    links = links.checkpoint()
-    rest = _confirmed(_across_groups(postings, connected_components(links)), classes, sets, percent)
+    met = first.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
+    alike = first.join(met, "value").groupBy("id", "needed").agg(F.count("*").alias("shared")).where("shared >= needed")
+    sets = full_sets(texts.join(alike, "id", "left_semi"), width).dropDuplicates(["id"]).checkpoint()
+
+    postings = _postings(sets, percent).checkpoint()
+    links = _confirmed(_with_leaders(postings), sets, percent).checkpoint()
+    rest = _confirmed(_across_groups(postings, connected_components(links), percent), sets, percent)
     components = connected_components(links.union(rest).union(copies))
     return (
-        sketched.join(components, "id", "left")
+        looked_at.join(components, "id", "left")
         .select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)))
         .withColumnRenamed("id", id_column)
