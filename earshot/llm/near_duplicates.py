@@ -34,7 +34,9 @@ from earshot.llm.components import connected_components
 from earshot.llm.words import BLANK_SEPARATED, hashed_words, scramble, slices
 from earshot.session import shared_folder
 
-SKETCH_SIZE = 256
+SKETCH_SIZE = 1024
+#: Hashes that are compared to estimate the similarity of a pair.
+ESTIMATE_SIZE = 128
 FIRST_LOOK = 32
 #: Standard errors by which a sketch may fall short of the expected overlap.
 MARGIN = 6
@@ -142,14 +144,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full sets are at least ``percent`` similar."""
     share = percent / 100
     # Of the smallest hashes of both sets together, those that both sets hold estimate the similarity.
-    small_a, small_b = (F.slice(name, 1, SKETCH_SIZE) for name in ("set_a", "set_b"))
-    union = F.slice(F.array_sort(F.array_union(small_a, small_b)), 1, SKETCH_SIZE)
+    small_a, small_b = (F.slice(name, 1, ESTIMATE_SIZE) for name in ("set_a", "set_b"))
+    union = F.slice(F.array_sort(F.array_union(small_a, small_b)), 1, ESTIMATE_SIZE)
     estimate = F.size(F.array_intersect(union, F.array_intersect(small_a, small_b))) / F.size(union)
     common = F.size(F.array_intersect("set_a", "set_b"))
     return (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
-        .where(estimate >= share - MARGIN * (share * (1 - share) / SKETCH_SIZE) ** 0.5)
+        .where(estimate >= share - MARGIN * (share * (1 - share) / ESTIMATE_SIZE) ** 0.5)
         .where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common))
         .select("a", "b")
     )

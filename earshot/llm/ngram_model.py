@@ -26,9 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm.shared_arrays import open_array, write_array
+from earshot.llm.shared_files import new_folder, open_array, write_array
 from earshot.llm.words import BLANK_SEPARATED, hashed_words, scramble, slices
-from earshot.session import job_folder
 
 #: Stands for the end of a text, and for what comes before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
@@ -262,8 +261,7 @@ def _store_statistics(table: pa.Table, vocabulary: Vocabulary) -> pa.Table:
 def train_model(texts: DataFrame, text_column: str = "text") -> Model:
     """Count a model over all texts. Null texts count as empty: they only have an end."""
     spark = texts.sparkSession
-    folder = job_folder(spark, "ngrams")
-    folder = folder if ":/" in folder else f"file://{folder}"
+    folder = new_folder(spark, "ngrams")
     column = texts.select(texts[text_column].cast("string").alias("text"))
     parts = column.rdd.getNumPartitions() // 4 + 1
 

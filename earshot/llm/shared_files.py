@@ -1,4 +1,4 @@
-"""Arrays of numbers as files in a folder that all executors share."""
+"""Files that tasks write and read themselves, in the folder that all executors share."""
 
 from __future__ import annotations
 
@@ -7,6 +7,15 @@ import uuid
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from earshot.session import job_folder
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """URI of a new folder for one run of a job."""
+    folder = job_folder(spark, name)
+    return folder if ":/" in folder else f"file://{folder}"
 
 
 def write_array(uri: str, values: np.ndarray) -> None:
