@@ -30,7 +30,7 @@ MOST_PIECES_KEPT = 1 << 20
 UNKNOWN, LETTER, NUMBER, SPACE, SYMBOL = range(5)
 #: Short forms that are split off behind an apostrophe.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-_EXACT = WordRule(np.ones(256, bool), scramble(np.arange(1, 257, dtype=np.uint64)))
+EXACT = WordRule(np.ones(256, bool), scramble(np.arange(1, 257, dtype=np.uint64)))
 
 
 def merge_pairs(symbols: list[int], ranks: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
@@ -176,7 +176,7 @@ class BytePairCodec:
             starts = starts[~inside[starts]]
         ends = np.append(starts[1:], len(data))[: len(starts)]
         distinct, example, which = np.unique(
-            span_hashes(data, starts, ends, _EXACT), return_index=True, return_inverse=True
+            span_hashes(data, starts, ends, EXACT), return_index=True, return_inverse=True
         )
         found = []
         if len(self.pieces) > MOST_PIECES_KEPT:
