@@ -14,6 +14,8 @@ DataFrame operations, and counts are summed up before each shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,20 +43,25 @@ def _in_chunks(documents: DataFrame) -> DataFrame:
     )
 
 
-def remove_repeated_chunks(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeated_chunks(
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", also: Sequence[str] = ()
+) -> DataFrame:
     """Each document without the chunks that an earlier document, or an earlier part of it, holds too.
 
     Chunks of fewer than ``LEAST_CHARS`` characters always stay. Returns one
     row per row of ``documents``: ``id_column``, ``n_chunks``, ``n_removed``,
     ``removed_chars`` and ``text``, the chunks that stay. Null texts count as
     empty. Rows with a null id are returned as they are. Rows that repeat an
-    id count as one document, so they don't lose chunks to each other. Other
-    columns are ignored.
+    id count as one document, so they don't lose chunks to each other. Of other
+    columns, those named in ``also`` come first in the result.
     """
     shared_folder(documents.sparkSession)
-    texts = documents.select(
-        documents[id_column].cast("long").alias("id"), F.coalesce(documents[text_column], F.lit("")).alias("text")
+    all_rows = documents.select(
+        F.struct(*(documents[name] for name in also), documents[id_column]).alias("own"),
+        documents[id_column].cast("long").alias("id"),
+        F.coalesce(documents[text_column], F.lit("")).alias("text"),
     )
+    texts = all_rows.drop("own")
     # The outer forms of posexplode and inline keep Spark from filtering on the array first, which would chunk twice.
     placed = (
         _in_chunks(texts.where("id is not null"))
@@ -79,10 +86,10 @@ def remove_repeated_chunks(documents: DataFrame, id_column: str = "doc_id", text
     )
     gone = F.coalesce("gone", F.array().cast("array<int>"))
     return (
-        _in_chunks(texts.join(removed, "id", "left"))
+        _in_chunks(all_rows.join(removed, "id", "left"))
         .withColumn("left", F.array_join(F.transform(F.array_except(every, gone), lambda i: F.get("chunks", i)), "\n"))
         .select(
-            F.col("id").alias(id_column),
+            "own.*",
             F.size("chunks").cast("long").alias("n_chunks"),
             F.size(gone).cast("long").alias("n_removed"),
             (F.length("text") - F.length("left")).cast("long").alias("removed_chars"),

@@ -10,6 +10,8 @@ no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,7 +87,9 @@ def _with_repeats(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def clean_documents(
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", also: Sequence[str] = ()
+) -> DataFrame:
     """Text statistics, the cleaned text and a verdict for each document.
 
     Words are runs of anything but ASCII white space. Returns one row per row
@@ -94,11 +98,12 @@ def clean_documents(documents: DataFrame, id_column: str = "doc_id", text_column
     an earlier line), ``n_repeat_words`` (words in five-word windows found
     twice or more), ``base_failed`` (too few words or too many repeated),
     ``lost_percent``, ``kept`` and ``clean_text``. Null and blank texts have
-    no words, and fail. Ids may be null or repeat; other columns are ignored.
+    no words, and fail. Ids may be null or repeat. Of other columns, those named
+    in ``also`` come first in the result.
     """
     text = F.coalesce(documents[text_column].cast("string"), F.lit(""))
     counted = (
-        documents.select(documents[id_column].alias("id"), text.alias("body"))
+        documents.select(F.struct(*(documents[name] for name in also), documents[id_column]).alias("own"), text.alias("body"))
         .withColumn("trimmed", F.btrim("body", F.lit(BLANKS)))
         .withColumn("words", F.when(F.col("trimmed") != "", F.split("trimmed", "[ \\t-\\r]+")).otherwise(F.array()))
         .withColumn("lines", F.filter(F.split("body", "\n"), lambda x: x.rlike("[^ \\t-\\r]")))
@@ -110,7 +115,7 @@ def clean_documents(documents: DataFrame, id_column: str = "doc_id", text_column
     return (
         _with_repeats(counted)
         .select(
-            F.col("id").alias(id_column),
+            "own.*",
             F.size("words").cast("long").alias("n_words"),
             F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
             _count(F.col("body"), "#*$%&|<>").cast("long").alias("n_symbols"),
