@@ -8,7 +8,7 @@ with ``run(spark, folder)`` on a folder with the tables ``documents`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm.byte_pairs import decode_texts, default_vocabulary, encode_texts
@@ -19,10 +19,15 @@ from earshot.llm.quality_rules import clean_documents
 from earshot.session import job_folder
 
 
-def _with_text(changed: DataFrame, text: str, like: DataFrame) -> DataFrame:
-    """The columns of ``like`` with another text, and the length that goes with it."""
+def _with_text(changed: DataFrame, text: str, kept: Column, like: DataFrame) -> DataFrame:
+    """The rows to keep, with the columns of ``like``, another text, and the length that goes with it.
+
+    Rows are dropped by way of an empty array. A filter would be moved before
+    the expressions that it depends on, and repeat them for each use.
+    """
     own = {"text": F.col(text), "n_chars": F.length(text).cast("long")}
-    return changed.select(*(own.get(name, F.col(name)).alias(name) for name in like.columns))
+    row = F.struct(*(own.get(name, F.col(name)).alias(name) for name in like.columns))
+    return changed.select(F.explode_outer(F.when(kept, F.array(row))).alias("row")).where("row is not null").select("row.*")
 
 
 def _others(docs: DataFrame) -> list[str]:
@@ -31,13 +36,13 @@ def _others(docs: DataFrame) -> list[str]:
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that aren't prose, and documents that lose too much with them."""
-    return _with_text(clean_documents(docs, also=_others(docs)).where("kept"), "clean_text", docs)
+    return _with_text(clean_documents(docs, also=_others(docs)), "clean_text", F.col("kept"), docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove passages that an earlier document holds too, and documents that consist of nothing else."""
-    left = remove_repeated_chunks(docs, also=_others(docs)).where(F.col("text").rlike(r"[^ \t-\r]"))
-    return _with_text(left, "text", docs)
+    left = remove_repeated_chunks(docs, also=_others(docs))
+    return _with_text(left, "text", F.col("text").rlike(r"[^ \t-\r]"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

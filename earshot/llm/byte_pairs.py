@@ -26,7 +26,8 @@ from tokenizers import pre_tokenizers
 from earshot.llm.words import WordRule, scramble, slices, span_hashes, text_bytes
 
 NO_PAIR = 1 << 62
-MOST_PIECES_KEPT = 1 << 20
+MOST_PIECES_KEPT = 1 << 18
+BLOCK_BYTES = 1 << 20
 UNKNOWN, LETTER, NUMBER, SPACE, SYMBOL = range(5)
 #: Short forms that are split off behind an apostrophe.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -216,7 +217,7 @@ def codec(path: str) -> BytePairCodec:
 
 def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for begin, end in slices(batch.column(1)):
+        for begin, end in slices(batch.column(1), BLOCK_BYTES):
             part = batch.slice(begin, end - begin)
             ids, bounds = codec(path).encode(part.column(1))
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
