@@ -125,7 +125,7 @@ def page_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     """The most likely language of each page, one row per row of ``pages`` (``page_id, url, html``).
 
     Returns ``page_id``, ``language``, its ``probability``, ``text_language``
-    (by the text alone) and ``declared`` (the first two letters of the markup's
+    (by the text alone, null without text) and ``declared`` (the first two letters of the markup's
     ``lang``). Pages without text, declaration or address are judged by what
     remains. Of equally likely languages, the first by name is taken. Ids may
     be null or repeat.
@@ -138,12 +138,13 @@ def page_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     read = (
         pages.select("page_id", host.alias("host"), declared.alias("declared"), F.coalesce("html", F.lit("")).alias("html"))
         .mapInArrow(partial(_read_pages, model=model), f"page_id {kind}, host string, declared string, text_score array<double>")
-        .withColumn("guess", F.array_position("text_score", F.array_max("text_score")) - 1)
+        .withColumn("most", F.array_max("text_score"))
+        .withColumn("guess", F.when(F.col("most") > F.array_min("text_score"), F.array_position("text_score", F.col("most")) - 1))
         .withColumn("domain", F.regexp_extract("host", r"([^.]+\.[^.]+)$", 1))
         .withColumn("suffix", F.regexp_extract("host", r"([^.]+)$", 1))
         .checkpoint()
     )
-    found = {row.guess: row["count"] for row in read.groupBy("guess").count().collect()}
+    found = {row.guess: row["count"] for row in read.groupBy("guess").count().collect() if row.guess is not None}
     totals = [found.get(i, 0) for i in range(len(languages))]
     pages_in_all = max(sum(totals), 1)
     overall = F.array(*(F.lit((x + 1) / (pages_in_all + len(languages))) for x in totals))
@@ -152,7 +153,7 @@ def page_languages(pages: DataFrame, model: TextModel) -> DataFrame:
         counts,
         lambda n, i: (n + SMOOTHING * F.get(wider, i)) / (F.aggregate(counts, F.lit(0.0), lambda a, b: a + b) + SMOOTHING),
     )
-    others = F.transform("host_counts", lambda n, i: n - (i == F.col("guess")).cast("double"))
+    others = F.transform("host_counts", lambda n, i: n - F.coalesce((i == F.col("guess")).cast("double"), F.lit(0.0)))
     joined = read
     for key in ("declared", "suffix", "domain", "host"):
         joined = joined.join(_shares(read, key, languages), key, "left")

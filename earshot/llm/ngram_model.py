@@ -69,8 +69,8 @@ def packed(keys: np.ndarray, counts: np.ndarray, part: np.ndarray) -> pa.RecordB
     """One row for each part, with its keys and counts as bytes."""
     order = np.argsort(part, kind="stable")
     keys, counts, part = keys[order], counts[order], part[order]
-    cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])).tolist() if len(part) else []
-    pieces = [slice(a, b) for a, b in zip(cuts, [*cuts[1:], len(part)], strict=True)]
+    edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1)).tolist() if len(part) else []
+    cuts, pieces = edges[:-1], [slice(a, b) for a, b in zip(edges, edges[1:], strict=False)]
     columns = [pa.array([x[p].tobytes() for p in pieces], pa.binary()) for x in (keys, counts)]
     return pa.RecordBatch.from_arrays([pa.array(part[cuts], pa.int32()), *columns], ["part", "keys", "counts"])
 

@@ -159,7 +159,9 @@ def fit_classifier(to_fit: DataFrame, to_calibrate: DataFrame) -> Classifier:
     labelled = [x.select("statistics", F.col("label").cast("double").alias("label")) for x in (to_fit, to_calibrate)]
     sums = labelled[0].mapInArrow(partial(_equations, features=features), "row int, sums array<double>")
     rows = sums.groupBy("row").applyInArrow(_add_up, "row int, sums array<double>").collect()
-    total = np.array([row.sums for row in sorted(rows, key=lambda row: row.row)])
+    total = np.zeros((FEATURES + 1, FEATURES + 2))
+    for row in rows:
+        total[row.row] = row.sums
     ridge = RIDGE * max(total[0, 0], 1) * np.eye(FEATURES + 1) / FEATURES
     ridge[0, 0] = 1e-9
     weights = np.linalg.solve(total[:, :-1] + ridge, total[:, -1])
@@ -190,8 +192,8 @@ def score_quality(
     Labels are learnt from ids whose CRC-32 (of the id as text) leaves a rest
     other than 2 when divided by 4; the others are ``held_out``. Only the text
     enters a score. Null and empty texts get a score like any other. Rows with
-    null ids are scored and teach nothing, as do null labels. ``predicted`` is
-    1 from a score of 0.7 on.
+    null ids are scored and teach nothing, as do null labels; without any label
+    all scores are 0. ``predicted`` is 1 from a score of 0.7 on.
     """
     shared_folder(documents.sparkSession)
     kind = documents.schema[id_column].dataType.simpleString()

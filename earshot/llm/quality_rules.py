@@ -42,7 +42,7 @@ def line_fails(line: Column) -> Column:
     """Whether a line is something other than prose."""
     size = F.length(line)
     symbols = _count(line, "#*$%&|<>{}") * 20 > size
-    capitals = (size >= 10) & (_count(line, r"\p{Lu}") * 2 > size)
+    capitals = (size >= 10) & (_count(line, r"\p{Lu}") * 2 > _count(line, r"\p{L}"))
     links = (size <= 40) & line.rlike(NAVIGATION)
     return symbols | capitals | links
 
