@@ -7,8 +7,9 @@ absent, while a JSON ``null`` member is a variant null. That keeps *absent*,
 
 Strictness:
 
-* the text is parsed wrapped in ``[`` and ``]`` and must hold exactly one
-  element, so trailing text or a second value after the first is an error;
+* the text is parsed as the first of two array elements, the second being the
+  text's own hash. It must come back as that, so trailing text, a second value
+  or a bracket that ends the array early is an error;
 * duplicate member names are accepted and the last one wins (see
   :func:`allow_duplicate_keys`);
 * the bare number literals ``NaN``, ``Infinity`` and ``-Infinity`` are
@@ -34,10 +35,8 @@ _NONFINITE_LITERALS = ("NaN", "Infinity", "-Infinity")
 
 # A JSON string literal, matched whole so that nothing inside it is rewritten.
 _STRING_LITERAL = r'("(?:[^"\\]++|\\.)*+")'
-# A non-finite literal in value position: after ':', ',' or '[', before ',', ']' or '}'.
-_NONFINITE_VALUE = (
-    r"(?<=[:,\[][ \t\n\r]{0,64})(-?Infinity|NaN)(?=[ \t\n\r]{0,64}[,\]}])"
-)
+# A non-finite literal as a whole word that isn't a member name; the parser checks its place.
+_NONFINITE_VALUE = r"(?<![\w.+-])(-?Infinity|NaN)(?![\w.+-])(?![ \t\n\r]*+:)"
 _SPLIT = "\u0001"
 # Java replacement text for a tagged literal: the JSON string "\u0000<literal>".
 _MARKED_REPLACEMENT = '"' + "\\\\" + 'u0000$1"'
@@ -69,14 +68,14 @@ def _rewrite_nonfinite(text: str) -> str:
 
 
 def with_single_json(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
-    """Add ``out_col``, the array VARIANT ``[value]`` parsed from JSON text ``text_col``.
+    """Add ``out_col``, the array VARIANT ``[value, hash of the text]`` parsed from JSON text ``text_col``.
 
     The retry with non-finite literals rewritten only runs for texts whose
     first parse failed. Call :func:`allow_duplicate_keys` first. Use
     :func:`is_single_value_sql` and :func:`single_value_sql` on the result.
     """
     text = ident(text_col)
-    wrapped = f"concat('[', {text}, ']')"
+    wrapped = f"concat('[', {text}, ',', xxhash64({text}), ']')"
     first = df.selectExpr("*", f"try_parse_json({wrapped}) AS _first_parse")
     return first.selectExpr(
         "*",
@@ -86,11 +85,12 @@ def with_single_json(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     ).drop("_first_parse")
 
 
-def is_single_value_sql(wrapper: str) -> str:
-    """SQL: true when the wrapper holds exactly one element."""
+def is_single_value_sql(wrapper: str, text: str) -> str:
+    """SQL: true when the wrapper holds one value and the hash of ``text``, and nothing else."""
     return (
         f"({wrapper} IS NOT NULL AND try_variant_get({wrapper}, '$[0]', 'variant') IS NOT NULL "
-        f"AND try_variant_get({wrapper}, '$[1]', 'variant') IS NULL)"
+        f"AND coalesce(try_variant_get({wrapper}, '$[1]', 'bigint') = xxhash64({text}), false) "
+        f"AND try_variant_get({wrapper}, '$[2]', 'variant') IS NULL)"
     )
 
 
@@ -162,9 +162,14 @@ class Member:
         return (
             f"CASE WHEN {self.t} = 'VOID' THEN CAST(NULL AS STRING) "
             f"WHEN {self.t} = 'STRING' THEN coalesce({_nonfinite_text(self.s)}, {self.s}) "
-            f"WHEN {self.t} IS NOT NULL THEN to_json({self.m}) END"
+            f"WHEN {self.t} IS NOT NULL THEN {self._json_text()} END"
         )
 
+    def _json_text(self) -> str:
+        """The value as written in the payload column ``_text``, or rebuilt where that reads another value."""
+        written = f"get_json_object(_text, {lit('$.' + self.name)})"
+        return f"CASE WHEN to_json(try_parse_json({written})) = to_json({self.m}) THEN {written} ELSE to_json({self.m}) END"
+
     @property
     def truthy(self) -> str:
         """Python truthiness: absent, null, false, 0, 0.0, '', [] and {} are falsy."""

@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 
 
 def _rounded_units(total_ms: Column, divisor: int, places: int) -> Column:
-    """The rounded quotient of |total_ms| / divisor in units of 10**-places, as bigint."""
+    """The rounded quotient of |total_ms| / divisor in units of 10**-places, as a whole decimal."""
     scale = 10**places
     if divisor % scale:
         raise ValueError("divisor must be a multiple of 10**places")
     unit = divisor // scale
-    a = F.abs(total_ms.cast("bigint"))
-    k = F.floor(a / F.lit(unit)).cast("bigint")
-    r = a - k * F.lit(unit)
+    a = F.abs(total_ms.cast("decimal(30,0)"))
+    r = a % F.lit(unit)
+    k = ((a - r) / F.lit(unit)).cast("decimal(30,0)")
     q = a.cast("double") / F.lit(float(divisor))
     hi = q.cast("float").cast("double")
     err = (hi * F.lit(float(divisor)) - a.cast("double")) + (q - hi) * F.lit(float(divisor))

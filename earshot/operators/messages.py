@@ -47,7 +47,7 @@ def _parsed(messages: DataFrame) -> DataFrame:
     flagged = parsed.selectExpr(
         "*",
         f"CASE WHEN value IS NULL THEN '{NULL_VALUE}' WHEN NOT _utf8 THEN '{BAD_UTF8}' "
-        f"WHEN NOT {J.is_single_value_sql('_wrapper')} THEN '{BAD_JSON}' "
+        f"WHEN NOT {J.is_single_value_sql('_wrapper', '_text')} THEN '{BAD_JSON}' "
         f"WHEN NOT ({J.starts_object_sql('_text')}) THEN '{NOT_OBJECT}' END AS _error",
     )
     return flagged.selectExpr(

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from earshot.functions.hours import hour_label
 from earshot.functions.ordering import arrival_key, seq_of_key
 from earshot.functions.rounding import hours, minutes
+from earshot.functions.sums import exact_sum, nearest_long
 from earshot.functions.rows import select_where
 
 
@@ -29,13 +30,14 @@ def artist_aggregates(events: DataFrame) -> DataFrame:
     """``artist_name, plays, total_ms, _first`` per artist over events in arrival order.
 
     ``_first`` is the arrival key (:mod:`earshot.functions.ordering`) of the
-    artist's first event, so the whole aggregate is a hash aggregate with a
+    artist's first event. ``total_ms`` is the sum, or the nearest 64-bit value
+    if it is out of range. The whole aggregate is a hash aggregate with a
     partial, map-side step that absorbs very popular artists. Null and empty
     artists are groups of their own.
     """
     return events.groupBy("artist_name").agg(
         F.count(F.lit(1)).alias("plays"),
-        F.sum("duration_ms").cast("bigint").alias("total_ms"),
+        nearest_long(exact_sum("duration_ms")).alias("total_ms"),
         F.min(arrival_key(F.col("arrival_time"), F.col("seq"))).alias("_first"),
     )
 
@@ -49,12 +51,12 @@ def history_aggregates(events: DataFrame) -> DataFrame:
     """
     per_file = events.groupBy("artist_name", "file_name").agg(
         F.count(F.lit(1)).alias("plays"),
-        F.sum("duration_ms").cast("bigint").alias("total_ms"),
+        nearest_long(exact_sum("duration_ms")).alias("total_ms"),
         F.min("line_no").alias("line_no"),
     )
     return per_file.groupBy("artist_name").agg(
         F.sum("plays").cast("bigint").alias("plays"),
-        F.sum("total_ms").cast("bigint").alias("total_ms"),
+        nearest_long(exact_sum("total_ms")).alias("total_ms"),
         F.min(F.struct("file_name", "line_no")).alias("_first"),
     )
 
@@ -100,11 +102,11 @@ def listening_totals(frame: DataFrame) -> DataFrame:
     by artist.
     """
     if "plays" in frame.columns:
-        ms, events = F.sum("total_ms"), F.sum("plays")
+        ms, events = exact_sum("total_ms"), F.sum("plays")
     else:
-        ms, events = F.sum("duration_ms"), F.count(F.lit(1))
+        ms, events = exact_sum("duration_ms"), F.count(F.lit(1))
     summed = frame.agg(
-        F.coalesce(ms, F.lit(0)).cast("bigint").alias("_ms"),
+        F.coalesce(ms, F.lit(0)).alias("_ms"),
         F.coalesce(events, F.lit(0)).cast("bigint").alias("total_events"),
     )
     return summed.select(
@@ -129,13 +131,13 @@ def platform_totals(events: DataFrame) -> DataFrame:
     """
     return events.groupBy("platform").agg(
         F.count(F.lit(1)).alias("plays"),
-        minutes(F.sum("duration_ms")).alias("total_minutes"),
+        minutes(exact_sum("duration_ms")).alias("total_minutes"),
     )
 
 
 def latest_activity(hourly: DataFrame, buckets: int = 24) -> DataFrame:
-    """The ``buckets`` greatest hour labels with plays, as ``hour, plays``."""
-    return hourly.orderBy(F.col("hour").desc()).limit(buckets)
+    """The ``buckets`` greatest hour labels with plays, as ``hour, plays`` in ascending order."""
+    return hourly.orderBy(F.col("hour").desc()).limit(buckets).orderBy("hour")
 
 
 def recent_events(events: DataFrame, n: int = 50) -> DataFrame:

@@ -41,7 +41,7 @@ _RECORD = rf"{_CELL}(?:,{_CELL})*+"
 # A cell starts at the record start or right after a separator; the separator itself
 # is not consumed, so an empty cell never hides the comma that follows it.
 _CELL_IN_RECORD = rf'(?:^|(?<=,))({_QUOTED}[^,]*+|[^,]*+)'
-_UNQUOTE = r'(?s)^"((?:[^"]|"")*)"?(.*)$'
+_UNQUOTE = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
 
 
 def read_history_rows(spark: SparkSession, path: str) -> DataFrame:

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 def write_report_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the ``line`` column as text files, one line per row, nothing cut."""
-    lines.select("line").write.mode(mode).text(path)
+    lines.select("line").write.mode(mode).option("lineSep", "\n").text(path)
 
 
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
     """A report folder read back as ``line`` rows."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
-def print_report_lines(lines: DataFrame, n: int = 1000) -> None:
-    """Print report lines in full width to standard output (the console sink)."""
-    lines.select("line").show(n, truncate=False)
+def print_report_lines(lines: DataFrame) -> None:
+    """Print every report line to standard output (the console sink), one partition at a time."""
+    for row in lines.select("line").toLocalIterator():
+        print(row.line)

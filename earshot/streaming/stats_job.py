@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from earshot.functions.ordering import KEY_TYPE, seq_of_key
 from earshot.functions.rows import select_where
+from earshot.functions.sums import exact_sum, nearest_long
 from earshot.operators import messages as M
 from earshot.operators import stats as S
 from earshot.session import job_folder, state_partitions
@@ -55,7 +56,7 @@ def merge_artist_totals(previous: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy("artist_name")
         .agg(
             F.sum("plays").cast("bigint").alias("plays"),
-            F.sum("total_ms").cast("bigint").alias("total_ms"),
+            nearest_long(exact_sum("total_ms")).alias("total_ms"),
             F.min("_first").alias("_first"),
         )
     )
