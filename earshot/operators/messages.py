@@ -184,25 +184,27 @@ def message_outcomes(messages: DataFrame) -> DataFrame:
     )
 
 
-def extract_durations(messages: DataFrame) -> DataFrame:
-    """``seq, arrival_time, artist_name, duration_ms`` for the window job.
-
-    Only ``artist_name`` (default ``Unknown``) and ``duration_ms`` (default 0)
-    are read; a message that is not a JSON object or whose duration is not an
-    integer is dropped.
-    """
+def durations_of_all(messages: DataFrame) -> DataFrame:
+    """Every message with ``artist_name, duration_ms`` and whether it is ``accepted`` by the window job."""
     names = ["artist_name", "duration_ms"]
     staged = J.with_members(_parsed(messages), "_obj", names)
     artist, duration = J.Member("artist_name"), J.Member("duration_ms")
     read = staged.selectExpr(
-        "seq",
-        "arrival_time",
+        *[ident(c) for c in messages.columns],
         "_error",
         f"CASE WHEN {artist.present} THEN {artist.text} ELSE 'Unknown' END AS artist_name",
         f"CASE WHEN {duration.present} THEN {duration.integer} ELSE 0L END AS duration_ms",
     )
+    return read.selectExpr("*", "_error IS NULL AND duration_ms IS NOT NULL AS accepted").drop("_error")
+
+
+def extract_durations(messages: DataFrame) -> DataFrame:
+    """``seq, arrival_time, artist_name, duration_ms`` for the window job.
+
+    Only ``artist_name`` (default ``Unknown``) and ``duration_ms`` (default 0)
+    are read; a message that is not a JSON object or whose duration is not an
+    integer is dropped.
+    """
     return select_where(
-        read,
-        F.col("_error").isNull() & F.col("duration_ms").isNotNull(),
-        ["seq", "arrival_time", "artist_name", "duration_ms"],
+        durations_of_all(messages), F.col("accepted"), ["seq", "arrival_time", "artist_name", "duration_ms"]
     )

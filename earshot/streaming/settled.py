@@ -1,0 +1,79 @@
+"""Events held back until every topic partition has been read past their time.
+
+Files of a topic can arrive in any order, so a micro-batch may hold events
+older than those before it. Jobs that report each tick or window once, for
+good, therefore wait: a time is settled when every partition has been read
+without gaps up to it, and ``LATENESS`` beyond, as a partition's own messages
+can lag behind each other. :func:`settle` keeps the waiting events and each
+partition's progress in snapshot tables under the job's folder. When the topic
+has ended, everything still waiting is settled.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from earshot.streaming.snapshots import completed_batches, latest_snapshot, write_snapshot
+
+LATENESS_SECONDS = 120
+END_OF_TIME = 2**62
+_PROGRESS = "topic_partition int, messages bigint, first_offset bigint, last_offset bigint, newest bigint, settled bigint"
+_POSITION = "topic_partition int, msg_offset bigint, accepted boolean, is_new boolean, arrival_time timestamp"
+
+
+def _settled_until(progress: list, partitions: int | None, step_us: int) -> int:
+    """The last whole step that all partitions have passed, 0 while one of them has gaps or is missing."""
+    gaps = any(row["last_offset"] - row["first_offset"] + 1 != row["messages"] for row in progress)
+    if partitions is None or gaps or len(progress) < partitions:
+        return 0
+    until = min(row["newest"] for row in progress) - LATENESS_SECONDS * 1_000_000
+    return until // step_us * step_us
+
+
+def settle(
+    batch: DataFrame | None, batch_id: int, root: str, schema: str, step_us: int, partitions: int | None, spark: SparkSession
+) -> DataFrame:
+    """The events that are settled with this micro-batch and weren't before; the others wait.
+
+    ``batch`` has every message of the micro-batch, with ``topic_partition``,
+    ``msg_offset``, ``arrival_time``, ``accepted`` and the columns of
+    ``schema``. Without a batch, the topic has ended.
+    """
+    before = latest_snapshot(spark, f"{root}/progress", _PROGRESS, before=batch_id).collect()
+    settled = max((row.settled for row in before), default=0)
+    arrived = F.unix_micros("arrival_time")
+    waiting = latest_snapshot(spark, f"{root}/waiting", f"{_POSITION}, {schema}", before=batch_id)
+    parts = [waiting.where(F.col("accepted") & (arrived >= settled)).withColumn("is_new", F.lit(False))]
+    if batch is not None:
+        parts.append(batch.withColumn("is_new", F.lit(True)).select(waiting.columns))
+    write_snapshot(reduce(DataFrame.unionByName, parts), f"{root}/waiting", batch_id)
+    rows = latest_snapshot(spark, f"{root}/waiting", f"{_POSITION}, {schema}", before=batch_id + 1)
+
+    read = rows.where("is_new").select(
+        "topic_partition", F.lit(1).alias("messages"), F.col("msg_offset").alias("first_offset"),
+        F.col("msg_offset").alias("last_offset"), arrived.alias("newest"), F.lit(0).alias("settled"),
+    )
+    progress = (
+        latest_snapshot(spark, f"{root}/progress", _PROGRESS, before=batch_id)
+        .unionByName(read)
+        .groupBy("topic_partition")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
+            F.max("newest").alias("newest"),
+        )
+        .collect()  # one row per topic partition
+    )
+    until = END_OF_TIME if batch is None else max(settled, _settled_until(progress, partitions, step_us))
+    known = spark.createDataFrame([(*row, until) for row in progress], _PROGRESS)
+    write_snapshot(known, f"{root}/progress", batch_id)
+    return rows.where(F.col("accepted") & (arrived < until))
+
+
+def next_batch(spark: SparkSession, root: str) -> int:
+    """The id after the last micro-batch, under which a job's end is recorded."""
+    return max(completed_batches(spark, f"{root}/progress"), default=-1) + 1

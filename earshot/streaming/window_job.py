@@ -8,15 +8,16 @@ the clock column. Three modes are offered:
   watermark, so a message arriving behind others still counts in its own
   window. Each micro-batch reports the windows it changed (``update`` mode);
   a report row for a window replaces the earlier one.
-* ``emit_once=True`` adds a watermark and emits each window once, when it
-  closes (``append`` mode). Messages later than the watermark delay are not
-  counted, which suits consumers that cannot take updates.
+* :func:`start_closed_windows` reports each window once, when every topic
+  partition has been read past it (see :mod:`earshot.streaming.settled`), for
+  consumers that cannot take updates. No message is left out.
 * :func:`live_window_report` windows by the time each message is read
   (``current_timestamp()``), the processing-time clock.
 
 Report rows go to a report table, one folder per micro-batch, so that a
 replayed batch overwrites itself; :func:`final_report` keeps the last report
-of each window and artist. Lines can also be printed to the console.
+of each window and artist. The lines of each batch go to a report folder
+beside the table, and can also be printed to the console.
 """
 
 from __future__ import annotations
@@ -25,21 +26,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from earshot.operators.messages import extract_durations
+from earshot.operators.messages import durations_of_all, extract_durations
 from earshot.operators.windows import WINDOW_SIZE, artist_window_totals, format_window_report
 from earshot.session import job_folder, state_partitions
-from earshot.sources.report import print_report_lines
+from earshot.sources.report import print_report_lines, write_report_lines
 from earshot.streaming.snapshots import completed_batches, write_snapshot
-from earshot.streaming.topic_stream import topic_stream
+from earshot.streaming.settled import next_batch, settle
+from earshot.streaming.topic_stream import topic_partitions, topic_stream
 
+PAIR_SCHEMA = "artist_name string, duration_ms bigint"
+WINDOW_US = 60_000_000
 REPORT_COLUMNS = ["window_start", "window_end", "artist_name", "total_ms", "line"]
 
 
 def _report_writer(table: str, echo: bool):
     def write(batch: DataFrame, batch_id: int) -> None:
         write_snapshot(batch.select(*REPORT_COLUMNS), table, batch_id)
+        reported = batch.sparkSession.read.parquet(f"{table}/batch={batch_id}")
+        write_report_lines(reported, f"{table}-lines/batch={batch_id}", mode="overwrite")
         if echo:
-            print_report_lines(batch)
+            print_report_lines(reported)
 
     return write
 
@@ -50,8 +56,6 @@ def start_window_report(
     checkpoint: str,
     time_col: str = "arrival_time",
     size: str = WINDOW_SIZE,
-    emit_once: bool = False,
-    watermark: str = "2 minutes",
     processing_time: bool = False,
     echo: bool = False,
     trigger: dict | None = None,
@@ -65,12 +69,10 @@ def start_window_report(
     pairs = extract_durations(messages)
     if processing_time:
         pairs = pairs.withColumn(time_col, F.current_timestamp())
-    if emit_once:
-        pairs = pairs.withWatermark(time_col, watermark)
     report = format_window_report(artist_window_totals(pairs, time_col, size))
     with state_partitions(messages.sparkSession):
         return (
-            report.writeStream.outputMode("append" if emit_once else "update")
+            report.writeStream.outputMode("update")
             .foreachBatch(_report_writer(table, echo))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
@@ -78,6 +80,38 @@ def start_window_report(
         )
 
 
+def _closed_windows_writer(root: str, partitions: int | None, spark: SparkSession):
+    def write(batch: DataFrame | None, batch_id: int) -> None:
+        pairs = settle(batch, batch_id, root, PAIR_SCHEMA, WINDOW_US, partitions, spark)
+        report = format_window_report(artist_window_totals(pairs, "arrival_time", WINDOW_SIZE))
+        _report_writer(f"{root}/report", False)(report, batch_id)
+
+    return write
+
+
+def start_closed_windows(
+    messages: DataFrame, root: str, partitions: int | None = None, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start the variant that reports each 60-second window once; rows go to ``<root>/report``.
+
+    ``partitions`` is the number of topic partitions. Without it, windows are
+    reported by :func:`finish_closed_windows`.
+    """
+    pairs = durations_of_all(messages)
+    with state_partitions(messages.sparkSession):
+        return (
+            pairs.writeStream.foreachBatch(_closed_windows_writer(root, partitions, messages.sparkSession))
+            .option("checkpointLocation", f"{root}/checkpoint")
+            .trigger(**(trigger or {"availableNow": True}))
+            .start()
+        )
+
+
+def finish_closed_windows(spark: SparkSession, root: str) -> None:
+    """Report the windows still open, once the topic has ended. The job takes no more messages then."""
+    _closed_windows_writer(root, None, spark)(None, next_batch(spark, root))
+
+
 def final_report(spark: SparkSession, table: str) -> DataFrame:
     """The last report row of every window and artist in a report table."""
     if not completed_batches(spark, table):
@@ -109,8 +143,11 @@ def window_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_report_emit_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the emit-once variant over the topic; returns the windows it closed."""
-    return run_window_report(spark, data_dir, "window-report-emit-once", emit_once=True)
+    """Run the variant that reports each window once over the whole topic."""
+    root = job_folder(spark, "window-report-emit-once")
+    start_closed_windows(topic_stream(spark, data_dir), root, topic_partitions(spark, data_dir)).awaitTermination()
+    finish_closed_windows(spark, root)
+    return final_report(spark, f"{root}/report")
 
 
 def live_window_report(spark: SparkSession, data_dir: str) -> DataFrame:

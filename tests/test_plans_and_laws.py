@@ -111,10 +111,11 @@ def test_multi_batch_feed_equals_batch_when_batches_end_on_ticks(spark, data_roo
     from earshot.streaming import feed
 
     feed.start_leaderboard_feed(stream, root).awaitTermination()
+    feed.finish_leaderboard_feed(spark, root)
     got = [tuple(r) for r in feed.feed_table(spark, root).orderBy("tick_time").collect()]
     events = M.normalize_events(read_messages(spark, f"{folder}/play_messages.parquet"))
     from earshot.operators.leaderboard import leaderboard_feed
 
     want = [tuple(r) for r in leaderboard_feed(events).orderBy("tick_time").collect()]
-    assert len(completed_batches(spark, f"{root}/feed")) == 3
+    assert len(completed_batches(spark, f"{root}/feed")) == 4
     assert got == want

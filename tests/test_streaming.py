@@ -12,7 +12,7 @@ from earshot.operators import messages as M
 from earshot.operators import stats as S
 from earshot.plans import topic_jobs
 from earshot.streaming import feed, stats_job, topic_stream, window_job
-from earshot.sources.topic import read_messages
+from earshot.sources.topic import read_message_stream, read_messages
 
 
 def _rows(df, order):
@@ -133,14 +133,33 @@ def test_topic_stored_as_a_folder(spark, data_root, tmp_path):
     ).collect()
 
 
-def test_emit_once_windows_are_final_and_live_windows_have_minute_bounds(spark, data_root):
+def test_live_windows_have_minute_bounds(spark, data_root):
     from datetime import timedelta
 
     d = f"{data_root}/sf0.001"
-    emitted = {(r.window_start, r.artist_name): tuple(r) for r in window_job.window_report_emit_once(spark, d).collect()}
-    batch = {(r.window_start, r.artist_name): tuple(r) for r in topic_jobs.format_window_report(spark, d).collect()}
-    assert emitted and set(emitted) <= set(batch)
-    assert all(emitted[key] == batch[key] for key in emitted)
+    batch = topic_jobs.format_window_report(spark, d).collect()
     live = window_job.live_window_report(spark, d).collect()
     assert live and all(r.window_end - r.window_start == timedelta(seconds=60) for r in live)
-    assert sum(r.total_ms for r in live) == sum(r[3] for r in batch.values())
+    assert sum(r.total_ms for r in live) == sum(r.total_ms for r in batch)
+
+
+@pytest.mark.parametrize("cut", ["seq % 3", "topic_partition % 3", "int(msg_offset * 3 / (1 + max(msg_offset) over (partition by topic_partition)))"])
+def test_files_read_one_by_one_give_each_tick_and_window_once(spark, data_root, tmp_path, cut):
+    """Three files that overlap in time, with a restart after the second."""
+    d = f"{data_root}/sf0.001"
+    table = read_messages(spark, f"{d}/play_messages.parquet")
+    partitions = table.select("topic_partition").distinct().count()
+    parts = table.selectExpr("*", f"{cut} as _part").cache()
+    windows, ticks = str(tmp_path / "windows"), str(tmp_path / "ticks")
+    for numbers in ((0, 1), (2,)):
+        for number in numbers:
+            parts.where(F.col("_part") == number).drop("_part").coalesce(1).write.parquet(f"{tmp_path}/landing/{number}")
+        stream = read_message_stream(spark, f"{tmp_path}/landing/*", max_files_per_trigger=1)
+        window_job.start_closed_windows(stream, windows, partitions).awaitTermination()
+        feed.start_leaderboard_feed(stream, ticks, partitions=partitions).awaitTermination()
+    window_job.finish_closed_windows(spark, windows)
+    feed.finish_leaderboard_feed(spark, ticks)
+    order = ["window_start", "artist_name"]
+    reported = spark.read.parquet(f"{windows}/report").drop("batch")
+    assert _rows(reported, order) == _rows(topic_jobs.format_window_report(spark, d), order)
+    assert _rows(feed.feed_table(spark, ticks), ["tick_time"]) == _rows(L.leaderboard_feed(M.normalize_events(table)), ["tick_time"])
