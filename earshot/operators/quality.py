@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+BLOCK_MESSAGES = 1_000_000
+
 
 def exact_duplicate_messages(messages: DataFrame) -> DataFrame:
     """Groups of messages whose key and value bytes repeat exactly.
@@ -37,6 +39,29 @@ def key_artist_mismatches(events_with_key: DataFrame) -> DataFrame:
     )
 
 
+def late_messages(messages: DataFrame) -> DataFrame:
+    """Messages that arrived before an earlier one of their topic partition, with the lag.
+
+    Partitions are cut into blocks of offsets. The latest arrival of each
+    block is summed up first, so only messages of one block are ordered in a
+    task, whatever the length of a partition.
+    """
+    block = ["topic_partition", "block"]
+    placed = messages.withColumn("block", F.floor(F.col("msg_offset") / BLOCK_MESSAGES))
+    earlier = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy(*block).agg(F.max("arrival_time").alias("latest"))
+    blocks = blocks.select(*block, F.max("latest").over(earlier("topic_partition").orderBy("block")).alias("before_block"))
+    within = F.max("arrival_time").over(earlier(*block).orderBy("seq"))
+    return (
+        placed.select(*block, "seq", "arrival_time", within.alias("before"))
+        .join(blocks, block)
+        .withColumn("latest_before", F.greatest("before", "before_block"))
+        .where("arrival_time < latest_before")
+        .withColumn("lag_ms", F.expr("(unix_micros(latest_before) - unix_micros(arrival_time)) div 1000"))
+        .select("seq", "topic_partition", "arrival_time", "latest_before", "lag_ms")
+    )
+
+
 # Reference SQL for exact_duplicate_messages over a table named play_messages.
 EXACT_DUPLICATES_SQL = """
 SELECT min(seq) AS first_seq, key, value, count(*) AS copies, max(seq) AS last_seq

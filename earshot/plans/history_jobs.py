@@ -12,12 +12,13 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.operators import history as H
+from earshot.operators import listeners as L
 from earshot.operators import stats as S
-from earshot.session import job_folder, spread
+from earshot.session import job_folder, shared_folder, spread
 from earshot.sources.history import parse_history_csv, read_history_files, read_history_rows
 from earshot.sources.topic import read_keyed_messages, write_keyed_messages
 
@@ -26,13 +27,11 @@ _log = logging.getLogger(__name__)
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = f"{data_dir}/history_rows.parquet"
-    return spread(read_history_rows(spark, path), path)
+    return spread(read_history_rows(spark, f"{data_dir}/history_rows.parquet"))
 
 
 def _parsed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = f"{data_dir}/history_csv.parquet"
-    return parse_history_csv(spread(read_history_files(spark, path), path))
+    return parse_history_csv(spread(read_history_files(spark, f"{data_dir}/history_csv.parquet")))
 
 
 # ---------------------------------------------------------------- loading
@@ -83,28 +82,27 @@ def ingest_to_topic(
     rows: DataFrame,
     position: list[str],
     now: str = H.DEFAULT_NOW,
-    partitions: int = 8,
+    partitions: int | None = None,
 ) -> IngestResult:
     """Canonicalize, quarantine rejects and publish keyed messages.
 
-    Messages are written keyed by artist, file order within each partition,
-    with their position columns kept beside ``key`` and ``value``. Counts are
-    observed while writing, without another pass over the input, and kept in
+    Messages are written in ``partitions`` keyed partitions (default: one per
+    core of the cluster), in file order within each partition,
+    with their position columns kept beside ``key`` and ``value``. The input is
+    read once and checkpointed. Counts come from the written tables and are kept in
     a one-row ``summary`` table (``sent, errors``) beside the messages.
     """
     root = job_folder(spark, "ingest")
     messages_path, quarantine_path = f"{root}/messages", f"{root}/quarantine"
 
-    sent = Observation("sent")
-    events = H.canonicalize_history(rows, now).observe(sent, F.count(F.lit(1)).alias("n"))
-    messages = H.encode_play_events(events)
+    shared_folder(spark)
+    rows = rows.checkpoint()
+    messages = H.encode_play_events(H.canonicalize_history(rows, now))
     write_keyed_messages(messages, messages_path, n=partitions, order_cols=position)
+    H.history_rejects(rows, now).write.parquet(quarantine_path)
 
-    errors = Observation("errors")
-    rejects = H.history_rejects(rows, now).observe(errors, F.count(F.lit(1)).alias("n"))
-    rejects.write.parquet(quarantine_path)
-
-    result = IngestResult(messages_path, quarantine_path, sent.get["n"], errors.get["n"])
+    sent, errors = (spark.read.parquet(path).count() for path in (messages_path, quarantine_path))
+    result = IngestResult(messages_path, quarantine_path, sent, errors)
     spark.createDataFrame([(result.sent, result.errors)], "sent bigint, errors bigint").write.parquet(
         f"{root}/summary"
     )
@@ -176,3 +174,29 @@ def history_latest_activity(
 def history_listening_totals(spark: SparkSession, data_dir: str, now: str = H.DEFAULT_NOW) -> DataFrame:
     """Total listening hours, minutes and plays of the history."""
     return S.listening_totals(H.canonicalize_history(_rows(spark, data_dir), now))
+
+
+def history_recent_events(spark: SparkSession, data_dir: str, n: int = 50, now: str = H.DEFAULT_NOW) -> DataFrame:
+    """The last ``n`` plays in file order, ``position`` 1 being the very last."""
+    order = [F.col("file_name").desc(), F.col("line_no").desc()]
+    last = H.canonicalize_history(_rows(spark, data_dir), now).orderBy(*order).limit(n)
+    return last.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("position"), "*")
+
+
+def clean_history_job(spark: SparkSession, data_dir: str, now: str = H.DEFAULT_NOW) -> DataFrame:
+    """Write the clean history, each play once, and a quarantine of rejected rows; returns the history."""
+    root = job_folder(spark, "clean-history")
+    rows = _rows(spark, data_dir)
+    H.history_rejects(rows, now).write.parquet(f"{root}/quarantine")
+    L.clean_history(H.canonicalize_history(rows, now), now).write.parquet(f"{root}/plays")
+    return spark.read.parquet(f"{root}/plays")
+
+
+def listener_year_review(spark: SparkSession, data_dir: str, now: str = H.DEFAULT_NOW) -> DataFrame:
+    """Each listener's year: plays, minutes, number of artists, favourite artist and track."""
+    return L.year_reviews(clean_history_job(spark, data_dir, now), now)
+
+
+def weekly_track_chart(spark: SparkSession, data_dir: str, k: int = 40, now: str = H.DEFAULT_NOW) -> DataFrame:
+    """The most played tracks of each week over all listeners."""
+    return L.weekly_chart(clean_history_job(spark, data_dir, now), now, k)

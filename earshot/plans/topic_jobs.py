@@ -28,8 +28,8 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _decodable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages spread over all cores, for jobs that parse every value."""
-    return spread(_messages(spark, data_dir), f"{data_dir}/play_messages.parquet")
+    """Messages for jobs that parse every value, spread as the session asks."""
+    return spread(_messages(spark, data_dir))
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +75,11 @@ def exact_duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.exact_duplicate_messages(_messages(spark, data_dir))
 
 
+def late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that arrived out of order within their partition, with the lag."""
+    return Q.late_messages(_messages(spark, data_dir).drop("key", "value"))
+
+
 def key_artist_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted messages not keyed by the UTF-8 bytes of their own artist."""
     classified = M.classify_messages(_decodable(spark, data_dir))

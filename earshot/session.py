@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_TASKS_KEY = "earshot.decode.tasks"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,28 +44,15 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _scan_partitions(spark: SparkSession, path: str) -> int:
-    """Rough number of scan partitions of a table: its file count or its size in split units."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    summary = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(root)
-    split = int(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728").rstrip("b"))
-    return max(int(summary.getFileCount()), -(-int(summary.getLength()) // split))
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows out to as many tasks as the session setting ``earshot.decode.tasks`` names.
 
-
-def spread(df: DataFrame, path: str) -> DataFrame:
-    """Spread a small table over all cores before CPU-heavy per-row work.
-
-    A table stored as a few files scans as a few partitions; when it would
-    give fewer scan partitions than there are cores, rows are redistributed
-    round robin. Tables that already scan as enough partitions are left as
-    they are, so large inputs are never shuffled for this. The decision reads
-    only the file system's summary of ``path``, not the data.
+    A table of few files is scanned by few tasks. Where its rows take long to
+    parse, the setting spreads them over the cluster, at the cost of a shuffle.
+    Unset, tables are read as they are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if _scan_partitions(df.sparkSession, path) < cores:
-        return df.repartition(cores)
-    return df
+    tasks = df.sparkSession.conf.get(_TASKS_KEY, None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 @contextlib.contextmanager

@@ -79,14 +79,15 @@ def write_keyed_messages(
     """Write messages to ``path`` in ``n`` keyed partitions, ordered by ``order_cols`` within each.
 
     Partition ``p`` is the folder ``out_partition=p``. Messages of one key
-    share a partition and each partition is written by one task, sorted by
-    ``order_cols`` (default ``seq``); null keys are spread by position,
-    since they carry no affinity.
+    share a partition; null keys are spread by position, since they carry no
+    affinity. Tasks write ranges of a partition's order (``order_cols``, default
+    ``seq``), so a popular key is shared out, and its files follow one another
+    by name.
     """
     order = order_cols or ["seq"]
     (
         messages.withColumn("out_partition", keyed_partition("key", order, n))
-        .repartition(n, "out_partition")
+        .repartitionByRange("out_partition", *order)
         .sortWithinPartitions("out_partition", *order)
         .write.mode("errorifexists")
         .partitionBy("out_partition")

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.streaming.snapshots import completed_batches, latest_snapshot, write_snapshot
+from earshot.streaming.snapshots import completed_batches, latest_snapshot, write_state
 
 LATENESS_SECONDS = 120
 END_OF_TIME = 2**62
@@ -49,7 +49,7 @@ def settle(
     parts = [waiting.where(F.col("accepted") & (arrived >= settled)).withColumn("is_new", F.lit(False))]
     if batch is not None:
         parts.append(batch.withColumn("is_new", F.lit(True)).select(waiting.columns))
-    write_snapshot(reduce(DataFrame.unionByName, parts), f"{root}/waiting", batch_id)
+    write_state(reduce(DataFrame.unionByName, parts), f"{root}/waiting", batch_id)
     rows = latest_snapshot(spark, f"{root}/waiting", f"{_POSITION}, {schema}", before=batch_id + 1)
 
     read = rows.where("is_new").select(
@@ -70,7 +70,7 @@ def settle(
     )
     until = END_OF_TIME if batch is None else max(settled, _settled_until(progress, partitions, step_us))
     known = spark.createDataFrame([(*row, until) for row in progress], _PROGRESS)
-    write_snapshot(known, f"{root}/progress", batch_id)
+    write_state(known, f"{root}/progress", batch_id)
     return rows.where(F.col("accepted") & (arrived < until))
 
 

@@ -33,7 +33,7 @@ from earshot.functions.sums import exact_sum, nearest_long
 from earshot.operators import messages as M
 from earshot.operators import stats as S
 from earshot.session import job_folder, state_partitions
-from earshot.streaming.snapshots import latest_snapshot, write_snapshot
+from earshot.streaming.snapshots import latest_snapshot, write_snapshot, write_state
 from earshot.streaming.topic_stream import topic_stream
 
 TOTALS_SCHEMA = f"artist_name string, plays bigint, total_ms bigint, _first {KEY_TYPE}"
@@ -86,9 +86,9 @@ def _stats_writer(root: str):
                 classified, F.col("outcome") == M.OK, ["seq", "arrival_time", *M.NORMALIZED_FIELDS]
             )
             totals = latest_snapshot(spark, f"{root}/artist_totals", TOTALS_SCHEMA, before=batch_id)
-            write_snapshot(merge_artist_totals(totals, events), f"{root}/artist_totals", batch_id)
+            write_state(merge_artist_totals(totals, events), f"{root}/artist_totals", batch_id)
             hourly = latest_snapshot(spark, f"{root}/hourly_activity", HOURLY_SCHEMA, before=batch_id)
-            write_snapshot(merge_hourly(hourly, events), f"{root}/hourly_activity", batch_id)
+            write_state(merge_hourly(hourly, events), f"{root}/hourly_activity", batch_id)
         finally:
             classified.unpersist()
 
@@ -142,10 +142,11 @@ def running_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _buffer_writer(table: str, capacity: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = latest_snapshot(spark, table, BUFFER_SCHEMA, before=batch_id)
-        merged = previous.unionByName(batch.select(*BUFFER_COLUMNS))
-        newest = merged.orderBy(F.col("arrival_time").desc(), F.col("seq").desc()).limit(capacity)
-        write_snapshot(newest, table, batch_id)
+        # A replay may find its own snapshot only, so events are told apart by seq.
+        previous = latest_snapshot(spark, table, BUFFER_SCHEMA, before=batch_id + 1)
+        merged = previous.unionByName(batch.select(*BUFFER_COLUMNS)).dropDuplicates(["seq"])
+        newest = merged.orderBy(F.col("arrival_time").desc(), F.col("seq").desc()).limit(capacity).collect()
+        write_state(spark.createDataFrame(newest, merged.schema), table, batch_id, keep=1)
 
     return write
 

@@ -29,15 +29,14 @@ def test_keyed_folder_keeps_keys_together_in_order(spark, data_root, tmp_path):
             partitions_of_key.setdefault(r.key, set()).add(r.out_partition)
     assert all(len(p) == 1 for p in partitions_of_key.values())
 
-    # Files of one partition hold ascending seq.
+    # The files of one partition, by name, hold ascending seq.
     path = str(tmp_path / "keyed")
     write_keyed_messages(messages.select("seq", "key", "value"), path, n=5)
     per_file = spark.read.parquet(path).select("out_partition", F.input_file_name().alias("f"), "seq")
     for part in per_file.select("out_partition").distinct().collect():
-        files = per_file.where(F.col("out_partition") == part.out_partition)
-        assert files.select("f").distinct().count() == 1
-    for f in per_file.select("f").distinct().collect():
-        seqs = [r.seq for r in spark.read.parquet(f.f).collect()]
+        files = per_file.where(F.col("out_partition") == part.out_partition).select("f").distinct()
+        names = sorted(row.f for row in files.collect())
+        seqs = [r.seq for name in names for r in spark.read.parquet(name).collect()]
         assert seqs == sorted(seqs)
 
 

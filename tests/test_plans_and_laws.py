@@ -74,7 +74,7 @@ def test_multi_batch_streams_equal_batch(spark, data_root, tmp_path):
     for q in stats_job.start_running_stats(stream, root):
         q.awaitTermination()
         assert q.lastProgress is not None
-    assert len(completed_batches(spark, f"{root}/artist_totals")) >= 3
+    assert len(completed_batches(spark, f"{root}/quarantine")) >= 3
     assert sorted(map(tuple, stats_job.artist_totals_snapshot(spark, root).collect()), key=str) == sorted(
         map(tuple, topic_jobs.artist_totals(spark, folder).collect()), key=str
     )

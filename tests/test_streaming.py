@@ -163,3 +163,13 @@ def test_files_read_one_by_one_give_each_tick_and_window_once(spark, data_root,
     reported = spark.read.parquet(f"{windows}/report").drop("batch")
     assert _rows(reported, order) == _rows(topic_jobs.format_window_report(spark, d), order)
     assert _rows(feed.feed_table(spark, ticks), ["tick_time"]) == _rows(L.leaderboard_feed(M.normalize_events(table)), ["tick_time"])
+
+
+def test_recent_table_stays_within_its_capacity(spark, data_root, tmp_path):
+    table = read_messages(spark, f"{data_root}/sf0.001/play_messages.parquet")
+    table.repartition(4).write.parquet(f"{tmp_path}/landing/0")
+    stream = read_message_stream(spark, f"{tmp_path}/landing/*", max_files_per_trigger=1)
+    stats_job.start_recent_buffer(stream, str(tmp_path / "stats"), capacity=200).awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/stats/recent").count() == 200
+    newest = stats_job.recent_buffer(spark, str(tmp_path / "stats")).where("position <= 50")
+    assert _rows(newest, ["position"]) == _rows(topic_jobs.recent_events(spark, f"{data_root}/sf0.001"), ["position"])
