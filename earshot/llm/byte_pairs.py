@@ -26,7 +26,7 @@ from tokenizers import pre_tokenizers
 from earshot.llm.words import WordRule, scramble, slices, span_hashes, text_bytes
 
 NO_PAIR = 1 << 62
-MOST_PIECES_KEPT = 1 << 18
+MOST_PIECES_KEPT = 1 << 19
 BLOCK_BYTES = 1 << 20
 UNKNOWN, LETTER, NUMBER, SPACE, SYMBOL = range(5)
 #: Short forms that are split off behind an apostrophe.
@@ -118,7 +118,8 @@ class BytePairCodec:
         self.token_bounds = np.concatenate([[0], np.cumsum([len(x) for x in tokens])])
         self.classes = np.zeros(0x110000, np.uint8)
         self.library_split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
-        self.pieces: dict[int, np.ndarray] = {}
+        self.pieces: dict[int, list[int]] = {}
+        self.older_pieces: dict[int, list[int]] = {}
 
     def _classify(self, letters: np.ndarray) -> None:
         """Learn the classes of new characters from how the tokenizer library splits them from others."""
@@ -180,13 +181,16 @@ class BytePairCodec:
             span_hashes(data, starts, ends, EXACT), return_index=True, return_inverse=True
         )
         found = []
-        if len(self.pieces) > MOST_PIECES_KEPT:
-            self.pieces.clear()
+        if len(self.pieces) > MOST_PIECES_KEPT:  # pieces in use move on to the new dictionary
+            self.older_pieces, self.pieces = self.pieces, {}
         for key, begin, end in zip(distinct.tolist(), starts[example].tolist(), ends[example].tolist(), strict=True):
             ids = self.pieces.get(key)
             if ids is None:
-                token = special.get(begin)
-                ids = [token] if token is not None else merge_pairs([self.byte_ids[b] for b in whole[begin:end]], self.ranks)
+                ids = self.older_pieces.get(key)
+                if ids is None:
+                    token = special.get(begin)
+                    symbols = [self.byte_ids[b] for b in whole[begin:end]]
+                    ids = [token] if token is not None else merge_pairs(symbols, self.ranks)
                 self.pieces[key] = ids
             found.append(ids)
         sizes = np.fromiter(map(len, found), np.int64, len(found))
