@@ -53,9 +53,13 @@ def settle(
     rows = latest_snapshot(spark, f"{root}/waiting", f"{_POSITION}, {schema}", before=batch_id + 1)
 
     read = rows.where("is_new").select(
-        "topic_partition", F.lit(1).alias("messages"), F.col("msg_offset").alias("first_offset"),
-        F.col("msg_offset").alias("last_offset"), arrived.alias("newest"), F.lit(0).alias("settled"),
-    )
+        "topic_partition",
+        F.lit(1).alias("messages"),
+        F.col("msg_offset").alias("first_offset"),
+        F.col("msg_offset").alias("last_offset"),
+        arrived.alias("newest"),
+        F.lit(0).alias("settled"),
+    )
     progress = (
         latest_snapshot(spark, f"{root}/progress", _PROGRESS, before=batch_id)
         .unionByName(read)
