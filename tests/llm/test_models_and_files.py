@@ -74,7 +74,7 @@ def test_pages_come_back_from_the_archives(spark, prose):
         (1, "http://a.example/1", long), (7, "http://a.example/2", long), (3, None, long), (3, None, long),
         (4, "http://b.example/with space\r\n", "short"), (5, "", "short"), (6, "x", None), (8, "é", ""),
         (9, "http://c.example", other), (None, "http://d.example", long), (10, "y", "é" * 600 + "\r\n\r\n"),
-    ]
+    ]
     table = spark.createDataFrame(pages, PAGES).selectExpr("*", "'x' as digest", "1 as size")
     index = archives.write_archives(table, shared_files.new_folder(spark, "test"))
     rows = archives.read_records(index).collect()
