@@ -94,6 +94,23 @@ def test_repeated_passages_stay_once(spark, prose):
         assert rows[i].text == texts[i].replace(passage + "\n", "") and rows[i].n_removed == 3
 
 
+def test_passages_of_short_lines_stay_once(spark, prose):
+    short = lambda seed, n: [prose(1000 * seed + i, 6).replace("\n", " ")[:35].strip() for i in range(n)]
+    common = short(90, 12)
+    for size in (5, 10, 20):
+        passage = "\n".join(short(60 + size, size))
+        around = {i: ("\n".join(short(i + 1, 6)), "\n".join(short(i + 31, 6))) for i in range(8)}
+        texts = {i: f"{before}\n{passage}\n{after}" for i, (before, after) in around.items()}
+        # Single lines of the others, in an order of their own, are no passage.
+        texts[8] = "\n".join(line for i, x in enumerate(common) for line in (x, texts[i % 8].split("\n")[0]))
+        texts[9] = "\n".join(reversed(common))
+        table = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+        rows = {row.doc_id: row for row in line_chunks.remove_repeated_chunks(table).collect()}
+        assert all(rows[i].text == texts[i] for i in (0, 8, 9))
+        for i in range(1, 8):
+            assert rows[i].text == "\n".join(around[i]) and rows[i].n_removed == size
+
+
 def test_line_removal_on_odd_rows(documents, odd_texts):
     rows = line_chunks.remove_repeated_chunks(documents).collect()
     assert len(rows) == documents.count()
