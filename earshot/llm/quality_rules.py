@@ -3,9 +3,10 @@
 Every line is judged by itself first: symbols in place of punctuation,
 capitals throughout, link bars of a site's navigation, and notices that sites
 repeat on every page. All of these lines are removed. A document is rejected if
-more than half of its text without notices went with them, if it has hardly any
-words, or if much of it repeats itself. All of it is SQL expressions on single rows, with
-no shuffle.
+more than half of its text went with them, if it has hardly any words or is left
+with hardly any, or if much of it repeats itself. One notice isn't held against a
+document, as short texts often end with a licence or copyright line. All of it is SQL
+expressions on single rows, with no shuffle.
 """
 
 from __future__ import annotations
@@ -97,7 +98,8 @@ def clean_documents(
     (characters of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word, equal to
     an earlier line), ``n_repeat_words`` (words in five-word windows found
     twice or more), ``base_failed`` (too few words or too many repeated),
-    ``lost_percent``, ``kept`` and ``clean_text``. Null and blank texts have
+    ``lost_percent`` (characters of removed lines, in percent of all lines, both
+    without the longest notice), ``kept`` and ``clean_text``. Null and blank texts have
     no words, and fail. Ids may be null or repeat. Of other columns, those named
     in ``also`` come first in the result.
     """
@@ -107,11 +109,12 @@ def clean_documents(
         .withColumn("trimmed", F.btrim("body", F.lit(BLANKS)))
         .withColumn("words", F.when(F.col("trimmed") != "", F.split("trimmed", "[ \\t-\\r]+")).otherwise(F.array()))
         .withColumn("lines", F.filter(F.split("body", "\n"), lambda x: x.rlike("[^ \\t-\\r]")))
-        .withColumn("own_lines", F.filter("lines", lambda x: ~is_notice(x)))
-        .withColumn("clean_lines", F.filter("own_lines", lambda x: ~line_fails(x)))
+        .withColumn("notices", F.filter("lines", is_notice))
+        .withColumn("clean_lines", F.filter("lines", lambda x: ~is_notice(x) & ~line_fails(x)))
         .withColumn("windows", _repeated_words(F.col("words")))
     )
-    total, left = F.length(F.array_join("own_lines", "")), F.length(F.array_join("clean_lines", ""))
+    excused = F.coalesce(F.array_max(F.transform("notices", lambda x: F.length(x))), F.lit(0))
+    total, left = F.length(F.array_join("lines", "")) - excused, F.length(F.array_join("clean_lines", ""))
     return (
         _with_repeats(counted)
         .select(
@@ -129,7 +132,12 @@ def clean_documents(
             (F.col("n_words") < LEAST_WORDS)
             | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")),
         )
-        .withColumn("kept", ~F.col("base_failed") & (F.col("lost_percent") <= MOST_LOST_PERCENT))
+        .withColumn(
+            "kept",
+            ~F.col("base_failed")
+            & (F.col("lost_percent") <= MOST_LOST_PERCENT)
+            & F.col("clean_text").rlike(rf"([^ \t-\r]+[ \t-\r]+){{{LEAST_WORDS - 1}}}[^ \t-\r]"),
+        )
     )
 
 

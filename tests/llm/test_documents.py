@@ -84,6 +84,21 @@ def test_lines_that_are_no_prose_are_removed(spark, prose):
     assert [rows[i].kept for i in (1, 2, 3)] == [True, False, True]
 
 
+def test_notices_count_as_lost_text(spark, prose):
+    line = prose(6, 16).replace("\n", " ")
+    notices = ["This site uses cookies.", "© 2020 Copyright 2020 Example", "See our terms of use for details."]
+    licence = "This work is licensed under the GNU General Public License, version 3."
+    texts = [
+        "\n".join([*notices * 17, line]),
+        f"{line}\n{licence}",
+        f"Two words.\n{licence}",
+    ]
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    rows = {row.doc_id: row for row in quality_rules.clean_documents(table).collect()}
+    assert [rows[i].kept for i in range(3)] == [False, True, False]
+    assert rows[0].lost_percent > 90 and rows[1].lost_percent == 0 and rows[1].clean_text == line
+
+
 def test_repeated_passages_stay_once(spark, prose):
     passage = "\n".join(prose(50 + i, 30).replace("\n", " ") for i in range(3))
     texts = {i: f"{prose(i, 25)}\n{passage}\n{prose(i + 20, 25)}" for i in range(8)}
