@@ -6,7 +6,8 @@ good, therefore wait: a time is settled when every partition has been read
 without gaps up to it, and ``LATENESS`` beyond, as a partition's own messages
 can lag behind each other. :func:`settle` keeps the waiting events and each
 partition's progress in snapshot tables under the job's folder. When the topic
-has ended, everything still waiting is settled.
+has ended, everything still waiting is settled. Messages that lag further behind
+come with the micro-batch that reads them, for jobs to correct what they reported.
 """
 
 from __future__ import annotations
@@ -18,23 +19,31 @@ from pyspark.sql import functions as F
 
 from earshot.streaming.snapshots import completed_batches, latest_snapshot, write_state
 
+#: The first offset of each topic partition. A number of partitions alone will do if each is read from its start.
+Partitions = dict[int, int] | int | None
+
 LATENESS_SECONDS = 120
 END_OF_TIME = 2**62
 _PROGRESS = "topic_partition int, messages bigint, first_offset bigint, last_offset bigint, newest bigint, settled bigint"
 _POSITION = "topic_partition int, msg_offset bigint, accepted boolean, is_new boolean, arrival_time timestamp"
 
 
-def _settled_until(progress: list, partitions: int | None, step_us: int) -> int:
+def _settled_until(progress: list, partitions: Partitions, step_us: int) -> int:
     """The last whole step that all partitions have passed, 0 while one of them has gaps or is missing."""
-    gaps = any(row["last_offset"] - row["first_offset"] + 1 != row["messages"] for row in progress)
-    if partitions is None or gaps or len(progress) < partitions:
+    if partitions is None:
+        return 0
+    starts = {} if isinstance(partitions, int) else partitions
+    expected = partitions if isinstance(partitions, int) else len(partitions)
+    begin = lambda row: starts.get(row["topic_partition"], row["first_offset"])
+    gaps = any(row["last_offset"] - begin(row) + 1 != row["messages"] for row in progress)
+    if gaps or len(progress) < expected:
         return 0
     until = min(row["newest"] for row in progress) - LATENESS_SECONDS * 1_000_000
     return until // step_us * step_us
 
 
 def settle(
-    batch: DataFrame | None, batch_id: int, root: str, schema: str, step_us: int, partitions: int | None, spark: SparkSession
+    batch: DataFrame | None, batch_id: int, root: str, schema: str, step_us: int, partitions: Partitions, spark: SparkSession
 ) -> DataFrame:
     """The events that are settled with this micro-batch and weren't before; the others wait.
 

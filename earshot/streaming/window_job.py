@@ -10,7 +10,9 @@ the clock column. Three modes are offered:
   a report row for a window replaces the earlier one.
 * :func:`start_closed_windows` reports each window once, when every topic
   partition has been read past it (see :mod:`earshot.streaming.settled`), for
-  consumers that cannot take updates. No message is left out.
+  consumers that cannot take updates. No message is left out: one that lags
+  too far behind its partition is added to the total of its window, which is
+  then reported again.
 * :func:`live_window_report` windows by the time each message is read
   (``current_timestamp()``), the processing-time clock.
 
@@ -22,6 +24,8 @@ beside the table, and can also be printed to the console.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,7 +35,7 @@ from earshot.operators.windows import WINDOW_SIZE, artist_window_totals, format_
 from earshot.session import job_folder, state_partitions
 from earshot.sources.report import print_report_lines, write_report_lines
 from earshot.streaming.snapshots import completed_batches, write_snapshot
-from earshot.streaming.settled import next_batch, settle
+from earshot.streaming.settled import Partitions, next_batch, settle
 from earshot.streaming.topic_stream import topic_partitions, topic_stream
 
 PAIR_SCHEMA = "artist_name string, duration_ms bigint"
@@ -80,21 +84,42 @@ def start_window_report(
         )
 
 
-def _closed_windows_writer(root: str, partitions: int | None, spark: SparkSession):
+def _with_reported(totals: DataFrame, earliest: datetime | None, table: str, batch_id: int) -> DataFrame:
+    """``totals`` with what earlier micro-batches reported for the same windows and artists added."""
+    earlier = [b for b in completed_batches(totals.sparkSession, table) if b < batch_id]
+    if earliest is None or not earlier:
+        return totals
+    rows = totals.sparkSession.read.option("basePath", table).parquet(*(f"{table}/batch={b}" for b in earlier))
+    before = (
+        rows.where(F.col("window_end") > earliest)
+        .groupBy("window_start", "artist_name")
+        .agg(F.max_by("total_ms", "batch").alias("before_ms"))
+        .withColumnsRenamed({"window_start": "before_start", "artist_name": "before_name"})
+    )
+    same = (F.col("window_start") == F.col("before_start")) & F.col("artist_name").eqNullSafe(F.col("before_name"))
+    total = F.when(F.col("before_ms").isNull(), F.col("total_ms")).otherwise(
+        F.coalesce("total_ms", F.lit(0)) + F.col("before_ms")
+    )
+    return totals.join(before, same, "left").withColumn("total_ms", total).select(totals.columns)
+
+
+def _closed_windows_writer(root: str, partitions: Partitions, spark: SparkSession):
     def write(batch: DataFrame | None, batch_id: int) -> None:
         pairs = settle(batch, batch_id, root, PAIR_SCHEMA, WINDOW_US, partitions, spark)
-        report = format_window_report(artist_window_totals(pairs, "arrival_time", WINDOW_SIZE))
+        earliest = pairs.agg(F.min("arrival_time")).first()[0]
+        totals = artist_window_totals(pairs, "arrival_time", WINDOW_SIZE)
+        report = format_window_report(_with_reported(totals, earliest, f"{root}/report", batch_id))
         _report_writer(f"{root}/report", False)(report, batch_id)
 
     return write
 
 
 def start_closed_windows(
-    messages: DataFrame, root: str, partitions: int | None = None, trigger: dict | None = None
+    messages: DataFrame, root: str, partitions: Partitions = None, trigger: dict | None = None
 ) -> StreamingQuery:
     """Start the variant that reports each 60-second window once; rows go to ``<root>/report``.
 
-    ``partitions`` is the number of topic partitions. Without it, windows are
+    ``partitions`` has the first offset of each topic partition. Without it, windows are
     reported by :func:`finish_closed_windows`.
     """
     pairs = durations_of_all(messages)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators import leaderboard as L
 from earshot.operators import messages as M
+from earshot.operators import windows as W
 from earshot.operators import stats as S
 from earshot.plans import topic_jobs
 from earshot.streaming import feed, stats_job, topic_stream, window_job
@@ -165,6 +166,32 @@ def test_files_read_one_by_one_give_each_tick_and_window_once(spark, data_root,
     assert _rows(feed.feed_table(spark, ticks), ["tick_time"]) == _rows(L.leaderboard_feed(M.normalize_events(table)), ["tick_time"])
 
 
+@pytest.mark.parametrize("case", ["last message an hour late", "last offsets first"])
+def test_closed_windows_of_late_messages_and_reversed_files(spark, data_root, tmp_path, case):
+    d, late = f"{data_root}/sf0.001", case == "last message an hour late"
+    table = read_messages(spark, f"{d}/play_messages.parquet")
+    by_offset = table.selectExpr("*", "ntile(3) over (order by msg_offset) as _part", "max(msg_offset) over () as _last")
+    if late:  # the valid messages at the end of the topic get the time of its first one
+        first = F.lit(table.agg(F.min("arrival_time")).first()[0])
+        by_offset = by_offset.withColumn(
+            "arrival_time", F.when(F.col("msg_offset") > F.col("_last") - 20, first).otherwise(F.col("arrival_time"))
+        )
+    parts = by_offset.cache()
+    for number in (1, 2, 3) if late else (3, 2, 1):
+        part = parts.where(F.col("_part") == number).select(table.columns).coalesce(1)
+        part.write.parquet(f"{tmp_path}/landing/{number}")
+    stream = read_message_stream(spark, f"{tmp_path}/landing/*", max_files_per_trigger=1)
+    root = str(tmp_path / "windows")
+    window_job.start_closed_windows(stream, root, topic_stream.topic_partitions(spark, d)).awaitTermination()
+    window_job.finish_closed_windows(spark, root)
+    pairs = M.extract_durations(parts.select(table.columns))
+    order = ["window_start", "artist_name"]
+    want = _rows(W.format_window_report(W.artist_window_totals(pairs)), order)
+    assert _rows(window_job.final_report(spark, f"{root}/report"), order) == want
+    if not late:
+        assert spark.read.parquet(f"{root}/report").count() == len(want)
+
+
 def test_recent_table_stays_within_its_capacity(spark, data_root, tmp_path):
     table = read_messages(spark, f"{data_root}/sf0.001/play_messages.parquet")
     table.repartition(4).write.parquet(f"{tmp_path}/landing/0")
