@@ -115,7 +115,8 @@ def find_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> Runs:
         starts, lasts = starts[whole[starts]], lasts[whole[starts]]
         places_within = (anchors[starts] - starts).astype(np.uint64) * np.uint64(length) + (lasts - starts).astype(np.uint64)
         around = scramble(hashes.at(starts, length) + scramble(hashes.at(lasts, length) + places_within))
-        found.append(Runs(digits[anchors[starts]], around, starts + begin, lasts - starts + 1))
+        # The least hashes are small numbers; spread evenly again, they fill all ranges alike.
+        found.append(Runs(scramble(digits[anchors[starts]]), around, starts + begin, lasts - starts + 1))
     if not found:
         return Runs(*(np.empty(0, kind) for kind in (np.uint64, np.uint64, np.int64, np.int64)))
     return Runs(*map(np.concatenate, zip(*found, strict=True)))
