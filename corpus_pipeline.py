@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm.byte_pairs import decode_texts, default_vocabulary, encode_texts
+from earshot.llm.byte_pairs import default_vocabulary, encode_and_decode
 from earshot.llm.contamination import benchmark_matches
 from earshot.llm.line_chunks import remove_repeated_chunks
 from earshot.llm.near_duplicates import near_duplicate_groups
@@ -58,8 +58,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, their number, and the text that they decode to."""
-    vocabulary = default_vocabulary()
-    decoded = decode_texts(encode_texts(docs, vocabulary), vocabulary)
+    decoded = encode_and_decode(docs, default_vocabulary())
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "text")
 
 

@@ -26,7 +26,8 @@ from tokenizers import pre_tokenizers
 from earshot.llm.words import WordRule, scramble, slices, span_hashes, text_bytes
 
 NO_PAIR = 1 << 62
-MOST_PIECES_KEPT = 1 << 19
+#: Encoded pieces that a worker keeps, twice: those in use, and those used before them. A piece takes some 200 bytes.
+MOST_PIECES_KEPT = 1 << 18
 BLOCK_BYTES = 1 << 20
 UNKNOWN, LETTER, NUMBER, SPACE, SYMBOL = range(5)
 #: Short forms that are split off behind an apostrophe.
@@ -118,8 +119,8 @@ class BytePairCodec:
         self.token_bounds = np.concatenate([[0], np.cumsum([len(x) for x in tokens])])
         self.classes = np.zeros(0x110000, np.uint8)
         self.library_split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
-        self.pieces: dict[int, list[int]] = {}
-        self.older_pieces: dict[int, list[int]] = {}
+        self.pieces: dict[int, bytes] = {}
+        self.older_pieces: dict[int, bytes] = {}
 
     def _classify(self, letters: np.ndarray) -> None:
         """Learn the classes of new characters from how the tokenizer library splits them from others."""
@@ -190,11 +191,11 @@ class BytePairCodec:
                 if ids is None:
                     token = special.get(begin)
                     symbols = [self.byte_ids[b] for b in whole[begin:end]]
-                    ids = [token] if token is not None else merge_pairs(symbols, self.ranks)
+                    ids = np.array([token] if token is not None else merge_pairs(symbols, self.ranks), np.int32).tobytes()
                 self.pieces[key] = ids
             found.append(ids)
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        flat = np.frombuffer(b"".join(found), np.int32)
         ids = gather(flat, np.concatenate([[0], np.cumsum(sizes)]), which)
         upto = np.concatenate([[0], np.cumsum(sizes[which])])
         return ids, upto[np.searchsorted(starts, bounds)]
@@ -266,6 +267,20 @@ def decode_texts(encoded: DataFrame, vocabulary: str, id_column: str = "doc_id")
     )
 
 
+def encode_and_decode(documents: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Token ``ids`` of each text and the ``text`` that they decode to, in one pass with one copy of the vocabulary."""
+    kind = documents.schema[id_column].dataType.simpleString()
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decode(_encode(batches, vocabulary), vocabulary)
+
+    return (
+        documents.select(documents[id_column].alias("id"), documents[text_column].alias("text"))
+        .mapInArrow(both, f"id {kind}, ids array<int>, text string")
+        .withColumnRenamed("id", id_column)
+    )
+
+
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lists = [*_token_lists(batch.column(1))]
@@ -277,9 +292,14 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def round_trip(documents: DataFrame, vocabulary: str) -> DataFrame:
     """Token count of each document, with SHA-256 digests of its ids (little-endian, 32 bits) and of the decoded text."""
-    decoded = decode_texts(encode_texts(documents, vocabulary), vocabulary)
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return decoded.mapInArrow(_digests, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _digests(_decode(_encode(batches, vocabulary), vocabulary))
+
+    return documents.select("doc_id", "text").mapInArrow(
+        digests, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    )
 
 
 def encoded_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

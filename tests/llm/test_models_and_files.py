@@ -49,10 +49,22 @@ def test_broken_utf8_decodes_like_the_library(vocabulary_folder):
         assert byte_pairs.codec(path).decode(np.array(cut)) == Tokenizer.from_file(path).decode(cut, skip_special_tokens=False)
 
 
-def test_round_trip_digests(documents, odd_texts, vocabulary_folder):
+def test_round_trip_digests(documents, no_documents, odd_texts, vocabulary_folder):
     path = f"{vocabulary_folder}/byte_bpe_50k.json"
+    library = Tokenizer.from_file(path)
     for row in byte_pairs.round_trip(documents, path).collect():
+        ids = library.encode(odd_texts[row.doc_id] or "", add_special_tokens=False).ids
+        assert row.n_tokens == len(ids) and row.ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256((odd_texts[row.doc_id] or "").encode()).hexdigest()
+    assert byte_pairs.round_trip(no_documents, path).collect() == []
+
+
+def test_encoding_and_decoding_in_one_pass(documents, odd_texts, vocabulary_folder, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "MOST_PIECES_KEPT", 3)  # pieces are forgotten and encoded again
+    path = f"{vocabulary_folder}/byte_bpe_50k.json"
+    rows = byte_pairs.encode_and_decode(documents, path).collect()
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, byte_pairs.decode_texts(byte_pairs.encode_texts(documents, path), path).collect()))
+    assert all(row.text == (odd_texts[row.doc_id] or "") for row in rows)
 
 
 def test_token_counts_equal_a_unigram_tokenizer(documents, odd_texts, vocabulary_folder):
