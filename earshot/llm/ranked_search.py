@@ -104,7 +104,8 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = sorted_words[first]
         owner = (entries >> np.uint64(64 - int(shift)) & places).astype(np.int64)
         entries = entries << shift
-        needed = BITS_PER_WORD * np.maximum(np.bincount(owner, minlength=len(sizes)), 8)
+        levels = np.searchsorted(LEVELS, times, "right")
+        needed = BITS_PER_WORD * np.maximum(np.bincount(owner, levels, len(sizes)), 8)
         widths = 1 << np.ceil(np.log2(needed)).astype(np.int64)
         for width in np.unique(widths[sizes > 0]).tolist():
             members = np.flatnonzero((widths == width) & (sizes > 0))
@@ -153,13 +154,13 @@ def _numbers(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def upper_bounds(query: Query, queries: Queries, width: int, rows: np.ndarray, sizes: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """No document of a block has a higher score than this."""
-    bounds = np.zeros(len(sizes), np.int64)
+    bounds, longest = np.zeros(len(sizes), np.int64), sizes.max()
     shift = np.uint64(BLOCK_ROWS.bit_length() - 1)
     for begin in range(0, len(query.words), WORDS_AT_ONCE):
         words = queries.vocabulary[query.words[begin : begin + WORDS_AT_ONCE]] >> shift << shift
         weights = query.weights[begin : begin + WORDS_AT_ONCE].astype(np.float64)
         present, before, level = None, np.zeros(len(sizes), np.int64), 0
-        while len(words):
+        while len(words) and LEVELS[level] <= longest:
             looked_up = [rows[row] for row in row_numbers(words, level, width)]
             here = np.bitwise_and.reduce(looked_up if present is None else [present, *looked_up])
             some = here.any(axis=1)

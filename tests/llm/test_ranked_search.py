@@ -48,7 +48,8 @@ def texts(prose) -> list[str]:
     """Made-up texts of very different length, some of them equal."""
     own = random.Random(3)
     made = [prose(i, own.choice([1, 5, 40, 300, 2500])) for i in range(200)]
-    return made + made[:12] * 3 + ["ka " * 700 + "BA", "Ka, ka; ba!"]
+    few = [" ".join(own.choices(["ka", "ba", "lo", "mi", "nu", "ra", "so"], k=20_000)) for _ in range(3)]
+    return made + made[:12] * 3 + ["ka " * 700 + "BA", "Ka, ka; ba!"] + few
 
 
 def test_ranks_are_those_of_scoring_all_documents(spark, texts, prose):
