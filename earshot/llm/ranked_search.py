@@ -18,8 +18,8 @@ Queries are sent to the workers in blocks of bounded size.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -152,47 +152,75 @@ def _numbers(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(known[at] == hashes, at, -1)
 
 
-def upper_bounds(query: Query, queries: Queries, width: int, rows: np.ndarray, sizes: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """No document of a block has a higher score than this."""
-    bounds, longest = np.zeros(len(sizes), np.int64), sizes.max()
+class Block:
+    """Signatures of some documents, looked up for one query after the other."""
+
+    def __init__(self, queries: Queries, width: int, keys: bytes, sizes: bytes, rows: bytes) -> None:
+        self.queries = queries
+        self.keys, self.sizes = np.frombuffer(keys, np.int64), np.frombuffer(sizes, np.int64)
+        self.rows = np.frombuffer(rows, np.uint8).reshape(width, -1)
+        factors = length_factors(self.sizes, queries.documents, queries.length)
+        levels = int(np.searchsorted(LEVELS, self.sizes.max(), "right"))
+        added = [saturated(np.minimum(LEVELS[i + 1] - 1, self.sizes), factors) for i in range(levels)]
+        #: What each level adds to the one before it, for each unit of a word's weight.
+        self.added = [x - before for x, before in zip(added, [0, *added], strict=False)]
+
+    def upper_bounds(self, query: Query, places: Callable[[int, int], list[np.ndarray]]) -> np.ndarray:
+        """No document of the block has a higher score than this."""
+        bounds = np.zeros(len(self.sizes), np.int64)
+        for begin in range(0, len(query.words), WORDS_AT_ONCE):
+            words = query.words[begin : begin + WORDS_AT_ONCE]
+            weights = query.weights[begin : begin + WORDS_AT_ONCE].astype(np.float64)
+            present = None
+            for level, added in enumerate(self.added):
+                looked_up = [self.rows[row[words]] for row in places(len(self.rows), level)]
+                here = np.bitwise_and.reduce(looked_up if present is None else [present, *looked_up])
+                some = here.any(axis=1)
+                if not some.any():
+                    break
+                present, words, weights = here[some], words[some], weights[some]
+                bounds += added * (weights @ np.unpackbits(present, axis=1, count=len(bounds))).astype(np.int64)
+        return bounds
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], queries: Queries) -> Iterator[tuple[np.ndarray, Iterator[np.ndarray]]]:
+    """The documents of each block, and their bounds for each query."""
     shift = np.uint64(BLOCK_ROWS.bit_length() - 1)
-    for begin in range(0, len(query.words), WORDS_AT_ONCE):
-        words = queries.vocabulary[query.words[begin : begin + WORDS_AT_ONCE]] >> shift << shift
-        weights = query.weights[begin : begin + WORDS_AT_ONCE].astype(np.float64)
-        present, before, level = None, np.zeros(len(sizes), np.int64), 0
-        while len(words) and LEVELS[level] <= longest:
-            looked_up = [rows[row] for row in row_numbers(words, level, width)]
-            here = np.bitwise_and.reduce(looked_up if present is None else [present, *looked_up])
-            some = here.any(axis=1)
-            present, words, weights = here[some], words[some], weights[some]
-            level += 1
-            times = np.minimum(LEVELS[level] - 1, sizes)
-            added = saturated(times, factors)
-            bits = np.unpackbits(present, axis=1, count=len(sizes))
-            bounds += (added - before) * (weights @ bits).astype(np.int64)
-            before = added
-    return bounds
-
-
-def _candidates(batches: Iterator[pa.RecordBatch], block: Broadcast, least: list[int] | None) -> Iterator[pa.RecordBatch]:
-    """Documents with a bound of ``least`` or more for a query; without it, those with the highest bounds."""
-    queries = block.value
+    words = queries.vocabulary >> shift << shift
+
+    @lru_cache(maxsize=64)
+    def places(width: int, level: int) -> list[np.ndarray]:
+        return [*row_numbers(words, level, width)]
+
     for batch in batches:
-        for width, keys, sizes, rows in zip(*(x.to_pylist() for x in batch.columns), strict=True):
-            keys, sizes = np.frombuffer(keys, np.int64), np.frombuffer(sizes, np.int64)
-            rows = np.frombuffer(rows, np.uint8).reshape(width, -1)
-            factors = length_factors(sizes, queries.documents, queries.length)
-            found = []
-            for i, query in enumerate(queries.queries):
-                bounds = upper_bounds(query, queries, width, rows, sizes, factors)
-                if least is not None:
-                    chosen = np.flatnonzero(bounds >= max(least[i], 1))
-                else:
-                    chosen = np.argsort(-bounds, kind="stable")[:SCORED_FIRST]
-                    chosen = chosen[bounds[chosen] > 0]
-                found.append((np.full(len(chosen), i), keys[chosen], bounds[chosen]))
-            columns = [pa.array(np.concatenate(x), pa.int64()) for x in zip(*found, strict=True)]
-            yield pa.RecordBatch.from_arrays([columns[0].cast(pa.int32()), *columns[1:]], ["query", "key", "bound"])
+        for packed in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+            block = Block(queries, *packed)
+            yield block.keys, (block.upper_bounds(query, places) for query in queries.queries)
+
+
+def _found(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    numbers = np.repeat(np.array([i for i, _, _ in parts], np.int32), [len(keys) for _, keys, _ in parts])
+    keys, bounds = (np.concatenate([np.empty(0, np.int64), *(part[i] for part in parts)]) for i in (1, 2))
+    return pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(keys), pa.array(bounds)], ["query", "key", "bound"])
+
+
+def _highest(batches: Iterator[pa.RecordBatch], block: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The documents of a task with the highest bounds for each query."""
+    none = np.empty(0, np.int64)
+    best = [(none, none)] * len(block.value.queries)
+    for keys, all_bounds in _blocks(batches, block.value):
+        for i, bounds in enumerate(all_bounds):
+            both, sums = np.append(best[i][0], keys), np.append(best[i][1], bounds)
+            first = np.argsort(-sums, kind="stable")[:SCORED_FIRST]
+            best[i] = both[first], sums[first]
+    yield _found([(i, keys[bounds > 0], bounds[bounds > 0]) for i, (keys, bounds) in enumerate(best)])
+
+
+def _not_excluded(batches: Iterator[pa.RecordBatch], block: Broadcast, least: list[int]) -> Iterator[pa.RecordBatch]:
+    """All documents whose bound for a query is its ``least`` score or more."""
+    for keys, all_bounds in _blocks(batches, block.value):
+        chosen = [(i, np.flatnonzero(bounds >= max(least[i], 1)), bounds) for i, bounds in enumerate(all_bounds)]
+        yield _found([(i, keys[at], bounds[at]) for i, at, bounds in chosen])
 
 
 def _score(batches: Iterator[pa.RecordBatch], block: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -288,12 +316,12 @@ def rank_documents(
         block = spark.sparkContext.broadcast(known)
 
         candidates = "query int, key long, bound long"
-        highest = index.mapInArrow(partial(_candidates, block=block, least=None), candidates)
+        highest = index.mapInArrow(partial(_highest, block=block), candidates)
         first = _best(highest.withColumnRenamed("bound", "score"), SCORED_FIRST, "key")
         scored = _best(_exact_scores(texts, first, block, f"{folder}/first-{k}"), best, "id")
         reached = {row.query: row.score for row in scored.where(F.col("rank") == best).collect()}
         least = [reached.get(i, 0) for i in range(len(table))]
-        found = index.mapInArrow(partial(_candidates, block=block, least=least), candidates)
+        found = index.mapInArrow(partial(_not_excluded, block=block, least=least), candidates)
         ranked = _best(_exact_scores(texts, found, block, f"{folder}/all-{k}"), best, "id")
 
         items = spark.createDataFrame(
