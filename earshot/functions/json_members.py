@@ -16,7 +16,8 @@ Strictness:
   accepted as values. The VARIANT parser refuses them, so when a first parse
   fails they are rewritten outside string literals into marker strings and
   parsed again; the markers read back as the literal's JSON text and never
-  as a number.
+  as a number. A marker holds the hash of the whole text, so that no string
+  in the text is taken for one.
 
 Expressions are written as SQL text (see :mod:`earshot.functions.sqltext`)
 and every intermediate value is its own column, computed once.
@@ -31,15 +32,14 @@ from earshot.functions.sqltext import ident, lit
 
 # Marker prefix for non-finite number literals (NUL cannot occur raw in valid JSON text).
 _NONFINITE_MARK = "\u0000"
-_NONFINITE_LITERALS = ("NaN", "Infinity", "-Infinity")
 
 # A JSON string literal, matched whole so that nothing inside it is rewritten.
 _STRING_LITERAL = r'("(?:[^"\\]++|\\.)*+")'
 # A non-finite literal as a whole word that isn't a member name; the parser checks its place.
 _NONFINITE_VALUE = r"(?<![\w.+-])(-?Infinity|NaN)(?![\w.+-])(?![ \t\n\r]*+:)"
 _SPLIT = "\u0001"
-# Java replacement text for a tagged literal: the JSON string "\u0000<literal>".
-_MARKED_REPLACEMENT = '"' + "\\\\" + 'u0000$1"'
+# Java replacement text for a tagged literal, before and after the hash: the JSON string "\u0000<hash><literal>".
+_MARKED_REPLACEMENT = ('"' + "\\\\" + "u0000", '$1"')
 
 
 def allow_duplicate_keys(spark: SparkSession) -> None:
@@ -54,16 +54,18 @@ def allow_duplicate_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _rewrite_nonfinite(text: str) -> str:
-    """SQL: bare NaN / Infinity values turned into marker strings, string literals left alone.
+def _rewrite_nonfinite(text: str, hashed: str) -> str:
+    """SQL: bare NaN / Infinity values turned into marker strings with the hash of ``hashed``, string literals left alone.
 
     Step one tags every string literal and every non-finite literal with a
-    separator byte; step two turns tagged literals into ``"\\u0000NaN"``
+    separator byte; step two turns tagged literals into marker
     strings; step three drops the remaining tags.
     """
     pattern = lit(_STRING_LITERAL + "|" + _NONFINITE_VALUE)
     tagged = f"regexp_replace({text}, {pattern}, {lit('$1' + _SPLIT + '$2')})"
-    marked = f"regexp_replace({tagged}, {lit(_SPLIT + '(-?Infinity|NaN)')}, {lit(_MARKED_REPLACEMENT)})"
+    before, after = map(lit, _MARKED_REPLACEMENT)
+    marker = f"concat({before}, xxhash64({hashed}), {after})"
+    marked = f"regexp_replace({tagged}, {lit(_SPLIT + '(-?Infinity|NaN)')}, {marker})"
     return f"regexp_replace({marked}, {lit(_SPLIT)}, '')"
 
 
@@ -81,7 +83,7 @@ def with_single_json(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
         "*",
         f"CASE WHEN _first_parse IS NOT NULL THEN _first_parse "
         f"WHEN NOT contains({text}, {lit(_SPLIT)}) AND {text} RLIKE 'NaN|Infinity' "
-        f"THEN try_parse_json({_rewrite_nonfinite(wrapped)}) END AS {ident(out_col)}",
+        f"THEN try_parse_json({_rewrite_nonfinite(wrapped, text)}) END AS {ident(out_col)}",
     ).drop("_first_parse")
 
 
@@ -132,11 +134,11 @@ def with_members(df: DataFrame, obj_col: str, names: list[str]) -> DataFrame:
 
 
 def _nonfinite_text(s: str) -> str:
-    """SQL: the JSON text of a marked non-finite literal, else null."""
-    literals = ", ".join(lit(x) for x in _NONFINITE_LITERALS)
+    """SQL: the JSON text of a marked non-finite literal, else null. ``_text`` is the whole text."""
+    literal = f"substring({s}, 2 + length(CAST(xxhash64(_text) AS STRING)), 12)"
     return (
-        f"CASE WHEN startswith({s}, {lit(_NONFINITE_MARK)}) AND substring({s}, 2, 12) IN ({literals}) "
-        f"THEN substring({s}, 2, 12) END"
+        f"CASE WHEN startswith({s}, {lit(_NONFINITE_MARK)}) "
+        f"AND startswith({s}, concat({lit(_NONFINITE_MARK)}, xxhash64(_text))) THEN {literal} END"
     )
 
 
@@ -156,6 +158,11 @@ class Member:
     def _container(self) -> str:
         return f"({self.t} LIKE 'ARRAY%' OR {self.t} LIKE 'OBJECT%')"
 
+    @property
+    def string(self) -> str:
+        """The value if it is a string, else null."""
+        return f"CASE WHEN ({_nonfinite_text(self.s)}) IS NULL THEN {self.s} END"
+
     @property
     def text(self) -> str:
         """Strings as they are, JSON null as null, other values as compact JSON text."""

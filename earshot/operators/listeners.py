@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.hours import hour_label
+from earshot.functions.hours import has_clock, hour_label, instant_micros
 from earshot.functions.rounding import minutes
+from earshot.functions.rows import select_where
 from earshot.functions.sums import exact_sum
 
 PLAY = ["listener", "timestamp", "track_name", "artist_name", "album_name", "duration_ms", "platform"]
@@ -100,3 +101,60 @@ def weekly_chart(plays: DataFrame, now: str, k: int = 40) -> DataFrame:
         F.when(follows, F.lag("rank").over(by_track)).alias("previous_rank"),
         F.row_number().over(by_track).cast("long").alias("weeks_on_chart"),
     )
+
+
+def listening_sessions(plays: DataFrame, now: str, gap_minutes: int = 30) -> DataFrame:
+    """Plays of each listener in sessions, split where more than ``gap_minutes`` pass between two of them.
+
+    Plays are put in order within an hour of one listener only. The first and
+    last play of each hour then tell which sessions go on from hour to hour, so
+    a listener with very many plays is shared out.
+    """
+    gap, hour = gap_minutes * 60_000_000, 3_600_000_000
+    timed = (
+        _timed(plays, now)
+        .where(has_clock(F.col("timestamp")))
+        .select("listener", instant_micros(F.col("timestamp")).alias("at"), "artist_name", "duration_ms")
+        .withColumn("block", F.floor(F.col("at") / hour))
+    )
+    # Plays of one artist at one time stay together: they are always in one session.
+    moments = timed.groupBy("listener", "block", "at", "artist_name").agg(
+        F.count(F.lit(1)).alias("plays"), exact_sum("duration_ms").alias("ms")
+    )
+    in_block = Window.partitionBy("listener", "block").orderBy("at")
+    opens = (F.col("at") - F.lag("at").over(in_block) > gap).cast("int")
+    numbered = moments.withColumn("opens", F.coalesce(opens, F.lit(0))).withColumn(
+        "in_block", F.sum("opens").over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    blocks = numbered.groupBy("listener", "block").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.sum("opens").alias("opened")
+    )
+    by_time = Window.partitionBy("listener").orderBy("block")
+    begins = F.coalesce((F.col("first") - F.lag("last").over(by_time) > gap).cast("int"), F.lit(1))
+    before = F.sum(F.col("begins") + F.col("opened")).over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    blocks = blocks.withColumn("begins", begins).select("listener", "block", (before - F.col("opened")).alias("before"))
+    session = ["listener", "session"]
+    return (
+        numbered.join(blocks, ["listener", "block"])
+        .withColumn("session", F.col("before") + F.col("in_block"))
+        .groupBy(*session, "artist_name")
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.sum("plays").alias("plays"), F.sum("ms").alias("ms"))
+        .groupBy(*session)
+        .agg(
+            F.timestamp_micros(F.min("first")).alias("session_start"),
+            F.timestamp_micros(F.max("last")).alias("session_end"),
+            F.sum("plays").alias("plays"),
+            F.count(F.lit(1)).alias("artists"),
+            minutes(F.sum("ms")).alias("total_minutes"),
+        )
+        .drop("session")
+    )
+
+
+def daily_listening(events: DataFrame, time_column: str) -> DataFrame:
+    """Plays and minutes of each artist on each calendar day, as written in ``time_column``; other plays are skipped."""
+    labelled = events.select("artist_name", "duration_ms", F.substring(hour_label(F.col(time_column)), 1, 10).alias("day"))
+    dated = select_where(labelled, F.col("day").isNotNull(), labelled.columns)
+    return dated.groupBy("artist_name", "day").agg(
+        F.count(F.lit(1)).alias("plays"), minutes(exact_sum("duration_ms")).alias("total_minutes")
+    )

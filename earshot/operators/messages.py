@@ -32,6 +32,8 @@ BAD_DURATION = "bad_duration"
 OK = "ok"
 
 NORMALIZED_FIELDS = ["artist_name", "track_name", "duration_ms", "event_time", "platform"]
+LISTENING_TIME = "listening_time"
+SENDING_TIME = "sending_time"
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
@@ -71,25 +73,16 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-_STATS_MEMBERS = [
-    "master_metadata_album_artist_name",
-    "artist_name",
-    "master_metadata_track_name",
-    "track_name",
-    "ms_played",
-    "duration_ms",
-    "ts",
-    "event_time",
-    "timestamp",
-    "platform",
-]
+#: Members that decide whether a message is accepted.
+_DURATION_MEMBERS = ["ms_played", "duration_ms"]
 
 
-def _alias_or_default(preferred: J.Member, fallback: J.Member, default: str) -> str:
-    """SQL for ``event.get(preferred) or event.get(fallback, default)``."""
+def _alias_or_default(preferred: str, fallback: str, default: str) -> str:
+    """SQL for the export name's value if it has one, else the short name's, and a default without either member."""
+    export, short = J.Member(preferred), J.Member(fallback)
     return (
-        f"CASE WHEN {preferred.truthy} THEN {preferred.text} "
-        f"WHEN {fallback.present} THEN {fallback.text} ELSE {lit(default)} END"
+        f"CASE WHEN {export.truthy} THEN {export.text} "
+        f"WHEN {short.present} THEN {short.text} ELSE {lit(default)} END"
     )
 
 
@@ -116,35 +109,43 @@ def _with_duration(staged: DataFrame) -> DataFrame:
     ).drop("_ms_truthy", "_dur_truthy", "_ms_int", "_dur_int")
 
 
-def _normalized_columns() -> dict[str, str]:
-    m = {n: J.Member(n) for n in _STATS_MEMBERS}
-    ts, event_time, stamp = m["ts"], m["event_time"], m["timestamp"]
-    when_played = (
-        f"CASE WHEN {ts.truthy} THEN {ts.text} WHEN {event_time.truthy} THEN {event_time.text} "
-        f"WHEN {stamp.present} THEN {stamp.text} END"
-    )
-    platform = m["platform"]
+def _first_of(names: list[str], otherwise: str) -> str:
+    """SQL for the first member that has a value."""
+    members = [J.Member(name) for name in names]
+    return "CASE " + " ".join(f"WHEN {m.truthy} THEN {m.text}" for m in members) + f" {otherwise} END"
+
+
+def _field_sql() -> dict[str, tuple[list[str], str]]:
+    """For each field that can be taken from a message, the members it needs and its SQL."""
+    stamp, platform, clock = J.Member("timestamp"), J.Member("platform"), J.Member("event_time")
+    names = {
+        field: [f"master_metadata_{export}", field]
+        for field, export in (("artist_name", "album_artist_name"), ("track_name", "track_name"))
+    }
+    times = ["ts", "event_time", "timestamp"]
     return {
-        "artist_name": _alias_or_default(
-            m["master_metadata_album_artist_name"], m["artist_name"], "Unknown"
-        ),
-        "track_name": _alias_or_default(
-            m["master_metadata_track_name"], m["track_name"], "Unknown"
-        ),
-        "duration_ms": "_duration",
-        "event_time": when_played,
-        "platform": f"CASE WHEN {platform.present} THEN {platform.text} ELSE 'web' END",
+        **{field: (members, _alias_or_default(*members, "Unknown")) for field, members in names.items()},
+        "duration_ms": ([], "_duration"),
+        "event_time": (times, _first_of(times[:2], f"WHEN {stamp.present} THEN {stamp.text}")),
+        "platform": (["platform"], f"CASE WHEN {platform.present} THEN {platform.text} ELSE 'web' END"),
+        LISTENING_TIME: (times, _first_of(["ts", "timestamp", "event_time"], "")),
+        SENDING_TIME: (["event_time"], clock.string),
     }
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
-    """Every message with its normalized fields and ``outcome``.
+def classify_messages(messages: DataFrame, fields: list[str] = NORMALIZED_FIELDS) -> DataFrame:
+    """Every message with its normalized ``fields`` and ``outcome``.
 
     ``outcome`` is ``ok``, a decode error, or ``bad_duration`` when the chosen
-    duration is not an integer. Normalized fields are null unless ``ok``.
-    Columns: the message columns, the five normalized fields, ``outcome``.
+    duration is not an integer. Normalized fields are null unless ``ok``. Only
+    the members that the fields need are looked up. Besides the five fields of
+    an event there are :data:`LISTENING_TIME`, which prefers the time of
+    listening to the producer's clock, and :data:`SENDING_TIME`, that clock's text.
+    Columns: the message columns, the fields, ``outcome``.
     """
-    staged = _with_duration(J.with_members(_parsed(messages), "_obj", _STATS_MEMBERS))
+    wanted = {name: _field_sql()[name] for name in fields}
+    members = dict.fromkeys([*_DURATION_MEMBERS, *(m for needed, _ in wanted.values() for m in needed)])
+    staged = _with_duration(J.with_members(_parsed(messages), "_obj", [*members]))
     judged = staged.selectExpr(
         "*",
         f"CASE WHEN _error IS NOT NULL THEN _error WHEN NOT _duration_ok THEN '{BAD_DURATION}' "
@@ -152,24 +153,22 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     )
     return judged.selectExpr(
         *[ident(c) for c in messages.columns],
-        *[f"CASE WHEN outcome = '{OK}' THEN {sql} END AS {n}" for n, sql in _normalized_columns().items()],
+        *[f"CASE WHEN outcome = '{OK}' THEN {sql} END AS {name}" for name, (_, sql) in wanted.items()],
         "outcome",
     )
 
 
-def normalize_events(messages: DataFrame) -> DataFrame:
-    """Accepted messages as ``seq, arrival_time`` and the five normalized fields."""
+def normalize_events(messages: DataFrame, fields: list[str] = NORMALIZED_FIELDS) -> DataFrame:
+    """Accepted messages as ``seq, arrival_time`` and the normalized ``fields``."""
     return select_where(
-        classify_messages(messages),
-        F.col("outcome") == OK,
-        ["seq", "arrival_time", *NORMALIZED_FIELDS],
+        classify_messages(messages, fields), F.col("outcome") == OK, ["seq", "arrival_time", *fields]
     )
 
 
 def message_rejects(messages: DataFrame) -> DataFrame:
     """Messages the statistics path cannot use, with stored bytes and the reason."""
     return select_where(
-        classify_messages(messages),
+        classify_messages(messages, []),
         F.col("outcome") != OK,
         ["seq", "arrival_time", "key", "value", F.col("outcome").alias("reason")],
     )
@@ -178,26 +177,12 @@ def message_rejects(messages: DataFrame) -> DataFrame:
 def message_outcomes(messages: DataFrame) -> DataFrame:
     """Message count per outcome (``ok`` or a reject reason), for watching topic quality."""
     return (
-        classify_messages(messages)
+        classify_messages(messages, [])
         .groupBy("outcome")
         .agg(F.count(F.lit(1)).alias("messages"))
     )
 
 
-def durations_of_all(messages: DataFrame) -> DataFrame:
-    """Every message with ``artist_name, duration_ms`` and whether it is ``accepted`` by the window job."""
-    names = ["artist_name", "duration_ms"]
-    staged = J.with_members(_parsed(messages), "_obj", names)
-    artist, duration = J.Member("artist_name"), J.Member("duration_ms")
-    read = staged.selectExpr(
-        *[ident(c) for c in messages.columns],
-        "_error",
-        f"CASE WHEN {artist.present} THEN {artist.text} ELSE 'Unknown' END AS artist_name",
-        f"CASE WHEN {duration.present} THEN {duration.integer} ELSE 0L END AS duration_ms",
-    )
-    return read.selectExpr("*", "_error IS NULL AND duration_ms IS NOT NULL AS accepted").drop("_error")
-
-
 def extract_durations(messages: DataFrame) -> DataFrame:
     """``seq, arrival_time, artist_name, duration_ms`` for the window job.
 
@@ -205,6 +190,14 @@ def extract_durations(messages: DataFrame) -> DataFrame:
     are read; a message that is not a JSON object or whose duration is not an
     integer is dropped.
     """
-    return select_where(
-        durations_of_all(messages), F.col("accepted"), ["seq", "arrival_time", "artist_name", "duration_ms"]
+    staged = J.with_members(_parsed(messages), "_obj", ["artist_name", "duration_ms"])
+    artist, duration = J.Member("artist_name"), J.Member("duration_ms")
+    read = staged.selectExpr(
+        "seq",
+        "arrival_time",
+        "_error",
+        f"CASE WHEN {artist.present} THEN {artist.text} ELSE 'Unknown' END AS artist_name",
+        f"CASE WHEN {duration.present} THEN {duration.integer} ELSE 0L END AS duration_ms",
     )
+    accepted = F.col("_error").isNull() & F.col("duration_ms").isNotNull()
+    return select_where(read, accepted, ["seq", "arrival_time", "artist_name", "duration_ms"])

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.rounding import one_decimal_text
+from earshot.functions.sums import exact_sum, nearest_long
 
 WINDOW_SIZE = "60 seconds"
 REPORT_PREFIX = "🎵 Artist: "
@@ -23,10 +24,11 @@ def artist_window_totals(
 
     Windows are half-open ``[start, start + size)``; every row counts in the
     window of its own time, however late it arrives; empty windows give no rows.
+    A sum beyond 64 bits becomes the nearest value within them.
     """
     return (
         pairs.groupBy(F.window(F.col(time_col), size).alias("_w"), F.col("artist_name"))
-        .agg(F.sum("duration_ms").cast("bigint").alias("total_ms"))
+        .agg(nearest_long(exact_sum("duration_ms")).alias("total_ms"))
         .select(
             F.col("_w.start").alias("window_start"),
             F.col("_w.end").alias("window_end"),

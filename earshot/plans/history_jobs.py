@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from earshot.operators import history as H
 from earshot.operators import listeners as L
+from earshot.operators import messages as M
 from earshot.operators import stats as S
 from earshot.session import job_folder, shared_folder, spread
 from earshot.sources.history import parse_history_csv, read_history_files, read_history_rows
-from earshot.sources.topic import read_keyed_messages, write_keyed_messages
+from earshot.sources.topic import read_keyed_messages, read_messages, write_keyed_messages
 
 
 _log = logging.getLogger(__name__)
@@ -200,3 +201,20 @@ def listener_year_review(spark: SparkSession, data_dir: str, now: str = H.DEFAUL
 def weekly_track_chart(spark: SparkSession, data_dir: str, k: int = 40, now: str = H.DEFAULT_NOW) -> DataFrame:
     """The most played tracks of each week over all listeners."""
     return L.weekly_chart(clean_history_job(spark, data_dir, now), now, k)
+
+
+def listening_sessions(
+    spark: SparkSession, data_dir: str, gap_minutes: int = 30, now: str = H.DEFAULT_NOW
+) -> DataFrame:
+    """Each listener's plays in sessions without longer pauses."""
+    return L.listening_sessions(clean_history_job(spark, data_dir, now), now, gap_minutes)
+
+
+def artist_daily_listening(spark: SparkSession, data_dir: str, now: str = H.DEFAULT_NOW) -> DataFrame:
+    """Plays and minutes per artist and day of listening, for the history and for the topic, which may replay it."""
+    history = L.daily_listening(H.canonicalize_history(_rows(spark, data_dir), now), "timestamp")
+    messages = spread(read_messages(spark, f"{data_dir}/play_messages.parquet"))
+    events = M.normalize_events(messages, ["artist_name", "duration_ms", M.LISTENING_TIME])
+    topic = L.daily_listening(events, M.LISTENING_TIME)
+    labelled = (frame.select(F.lit(name).alias("source"), "*") for name, frame in (("history", history), ("topic", topic)))
+    return next(labelled).unionByName(next(labelled))

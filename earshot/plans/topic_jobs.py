@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.rows import select_where
+from earshot.operators import catalogue as C
 from earshot.operators import messages as M
 from earshot.operators import quality as Q
 from earshot.operators import sketches as K
@@ -32,12 +33,13 @@ def _decodable(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(_messages(spark, data_dir))
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.normalize_events(_decodable(spark, data_dir))
+def _events(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """Normalized events with the ``fields`` that a statistic needs, all of them by default."""
+    return M.normalize_events(_decodable(spark, data_dir), [*fields] or M.NORMALIZED_FIELDS)
 
 
 def _aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.artist_aggregates(_events(spark, data_dir))
+    return S.artist_aggregates(_events(spark, data_dir, "artist_name", "duration_ms"))
 
 
 # ---------------------------------------------------------------- decoding and quality
@@ -80,9 +82,14 @@ def late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.late_messages(_messages(spark, data_dir).drop("key", "value"))
 
 
+def delivery_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Throughput, rejects and delivery latency per minute of arrival."""
+    return Q.delivery_latency(M.classify_messages(_decodable(spark, data_dir), [M.SENDING_TIME]))
+
+
 def key_artist_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted messages not keyed by the UTF-8 bytes of their own artist."""
-    classified = M.classify_messages(_decodable(spark, data_dir))
+    classified = M.classify_messages(_decodable(spark, data_dir), ["artist_name"])
     accepted = select_where(
         classified, F.col("outcome") == M.OK, ["seq", "key", "artist_name"]
     )
@@ -101,17 +108,17 @@ def write_keyed_messages(spark: SparkSession, data_dir: str, n: int = 8) -> Data
 
 def artist_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, summed duration and first arrival per artist."""
-    return S.artist_totals(_events(spark, data_dir))
+    return S.artist_totals(_events(spark, data_dir, "artist_name", "duration_ms"))
 
 
 def listening_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total listening hours and minutes, and the event count."""
-    return S.listening_totals(_events(spark, data_dir))
+    return S.listening_totals(_events(spark, data_dir, "duration_ms"))
 
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per hour label of the normalized event time."""
-    return S.hourly_activity(_events(spark, data_dir))
+    return S.hourly_activity(_events(spark, data_dir, "event_time"))
 
 
 def top_artists(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
@@ -119,9 +126,14 @@ def top_artists(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFram
     return S.top_artists(_aggregates(spark, data_dir), limit)
 
 
+def artist_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One entry per artist over all spellings of the name, with totals."""
+    return C.artist_catalogue(_aggregates(spark, data_dir))
+
+
 def platform_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and listening minutes per platform."""
-    return S.platform_totals(_events(spark, data_dir))
+    return S.platform_totals(_events(spark, data_dir, "platform", "duration_ms"))
 
 
 def latest_activity(spark: SparkSession, data_dir: str, buckets: int = 24) -> DataFrame:
@@ -147,12 +159,12 @@ def leaderboard_snapshot(spark: SparkSession, data_dir: str, k: int = 5) -> Data
 
 def approx_top_artists(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Approximate most played artists from bounded-memory summaries."""
-    return K.approx_top_artists(_events(spark, data_dir), k)
+    return K.approx_top_artists(_events(spark, data_dir, "artist_name"), k)
 
 
 def approx_artist_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate number of distinct artists."""
-    return K.approx_artist_count(_events(spark, data_dir))
+    return K.approx_artist_count(_events(spark, data_dir, "artist_name"))
 
 
 # ---------------------------------------------------------------- window reports

@@ -74,10 +74,11 @@ def keyed_partition(key_col: str, order_cols: list[str], n: int):
 
 
 def write_keyed_messages(
-    messages: DataFrame, path: str, n: int = 8, order_cols: list[str] | None = None
+    messages: DataFrame, path: str, n: int | None = None, order_cols: list[str] | None = None
 ) -> None:
     """Write messages to ``path`` in ``n`` keyed partitions, ordered by ``order_cols`` within each.
 
+    Without ``n``, there is a partition for each core of the cluster.
     Partition ``p`` is the folder ``out_partition=p``. Messages of one key
     share a partition; null keys are spread by position, since they carry no
     affinity. Tasks write ranges of a partition's order (``order_cols``, default
@@ -85,6 +86,7 @@ def write_keyed_messages(
     by name.
     """
     order = order_cols or ["seq"]
+    n = n or messages.sparkSession.sparkContext.defaultParallelism
     (
         messages.withColumn("out_partition", keyed_partition("key", order, n))
         .repartitionByRange("out_partition", *order)

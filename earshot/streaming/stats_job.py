@@ -4,21 +4,24 @@
 micro-batch is decoded once and then, inside ``foreachBatch``:
 
 * rejected messages go to the **quarantine** with their reason;
-* the batch's per-artist aggregates (plays, summed duration, first arrival)
-  are merged into the previous **artist totals** snapshot;
-* the batch's plays per hour label are merged into the previous **hourly
-  activity** snapshot.
-
-Every table is written under the batch id, and "previous" is the newest
-completed snapshot with a smaller id, so a replayed batch replaces its own
-output and never adds twice; the query's checkpoint holds the offsets that
-say which batches are done. Totals never expire. Listening totals, top
-artists and latest activity are answered from the snapshots with the batch
-operators in :mod:`earshot.operators.stats`.
+* what the batch adds to each artist (plays, summed duration, first arrival)
+  goes to the log of the **artist totals**;
+* what it adds to each hour label goes to the log of the **hourly activity**.
+
+A batch thus writes the artists that it changed only. The logs are merged from
+time to time (see :mod:`earshot.streaming.snapshots`). Every table is written
+under the batch id, so a replayed batch replaces its own output and never adds
+twice; the query's checkpoint holds the offsets that say which batches are done.
+Totals never expire. Listening totals, top artists and latest activity are
+answered from the snapshots with the batch operators in
+:mod:`earshot.operators.stats`.
+
+A job can also join a running topic at its latest message. Where it begins in
+each topic partition is then chosen at the first start and stored, and restarts
+go on from the checkpoint (:func:`messages_from`).
 
 :func:`start_recent_buffer` keeps the last ``capacity`` events in arrival
-order: each micro-batch merges its events into the previous snapshot and
-keeps the newest ``capacity`` rows, so the table never exceeds that size.
+order, in a table that never has more rows after a batch.
 """
 
 from __future__ import annotations
@@ -33,11 +36,13 @@ from earshot.functions.sums import exact_sum, nearest_long
 from earshot.operators import messages as M
 from earshot.operators import stats as S
 from earshot.session import job_folder, state_partitions
-from earshot.streaming.snapshots import latest_snapshot, write_snapshot, write_state
-from earshot.streaming.topic_stream import topic_stream
+from earshot.sources.topic import read_messages
+from earshot.streaming.snapshots import completed_batches, read_totals, write_changes, write_snapshot
+from earshot.streaming.topic_stream import TOPIC_FILE, topic_stream
 
 TOTALS_SCHEMA = f"artist_name string, plays bigint, total_ms bigint, _first {KEY_TYPE}"
 HOURLY_SCHEMA = "hour string, plays bigint"
+STATISTICS_FIELDS = ["artist_name", "duration_ms", "event_time"]
 BUFFER_COLUMNS = ["arrival_time", "seq", *M.NORMALIZED_FIELDS]
 BUFFER_SCHEMA = (
     "arrival_time timestamp, seq bigint, artist_name string, track_name string, "
@@ -49,31 +54,21 @@ def _trigger(trigger: dict | None) -> dict:
     return trigger or {"availableNow": True}
 
 
-def merge_artist_totals(previous: DataFrame, events: DataFrame) -> DataFrame:
-    """Artist totals after adding ``events`` to the ``previous`` totals (:data:`TOTALS_SCHEMA`)."""
-    return (
-        previous.unionByName(S.artist_aggregates(events))
-        .groupBy("artist_name")
-        .agg(
-            F.sum("plays").cast("bigint").alias("plays"),
-            nearest_long(exact_sum("total_ms")).alias("total_ms"),
-            F.min("_first").alias("_first"),
-        )
+def _merged_totals(rows: DataFrame) -> DataFrame:
+    """One row per artist from rows of :data:`TOTALS_SCHEMA`."""
+    return rows.groupBy("artist_name").agg(
+        F.sum("plays").cast("bigint").alias("plays"),
+        nearest_long(exact_sum("total_ms")).alias("total_ms"),
+        F.min("_first").alias("_first"),
     )
 
 
-def merge_hourly(previous: DataFrame, events: DataFrame) -> DataFrame:
-    """Hourly activity after adding ``events`` to the ``previous`` counts."""
-    return (
-        previous.unionByName(S.hourly_activity(events))
-        .groupBy("hour")
-        .agg(F.sum("plays").cast("bigint").alias("plays"))
-    )
+def _merged_hours(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("hour").agg(F.sum("plays").cast("bigint").alias("plays"))
 
 
 def _stats_writer(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         classified = batch.persist()
         try:
             rejects = select_where(
@@ -83,12 +78,10 @@ def _stats_writer(root: str):
             )
             write_snapshot(rejects, f"{root}/quarantine", batch_id)
             events = select_where(
-                classified, F.col("outcome") == M.OK, ["seq", "arrival_time", *M.NORMALIZED_FIELDS]
+                classified, F.col("outcome") == M.OK, ["seq", "arrival_time", *STATISTICS_FIELDS]
             )
-            totals = latest_snapshot(spark, f"{root}/artist_totals", TOTALS_SCHEMA, before=batch_id)
-            write_state(merge_artist_totals(totals, events), f"{root}/artist_totals", batch_id)
-            hourly = latest_snapshot(spark, f"{root}/hourly_activity", HOURLY_SCHEMA, before=batch_id)
-            write_state(merge_hourly(hourly, events), f"{root}/hourly_activity", batch_id)
+            write_changes(S.artist_aggregates(events), f"{root}/artist_totals", batch_id, _merged_totals, TOTALS_SCHEMA)
+            write_changes(S.hourly_activity(events), f"{root}/hourly_activity", batch_id, _merged_hours, HOURLY_SCHEMA)
         finally:
             classified.unpersist()
 
@@ -99,7 +92,7 @@ def start_running_stats(
     messages: DataFrame, root: str, trigger: dict | None = None
 ) -> list[StreamingQuery]:
     """Start the statistics query under ``root``: quarantine, artist totals and hourly activity."""
-    classified = M.classify_messages(messages)
+    classified = M.classify_messages(messages, STATISTICS_FIELDS)
     with state_partitions(messages.sparkSession):
         query = (
             classified.writeStream.foreachBatch(_stats_writer(root))
@@ -110,20 +103,20 @@ def start_running_stats(
     return [query]
 
 
-def artist_totals_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The newest artist totals: ``artist_name, plays, total_ms, first_seq``."""
-    snap = latest_snapshot(spark, f"{root}/artist_totals", TOTALS_SCHEMA)
-    return snap.select("artist_name", "plays", "total_ms", seq_of_key(F.col("_first")).alias("first_seq"))
+def artist_aggregates_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The artist totals after all batches, with the ``_first`` position used for tie-breaking."""
+    return read_totals(spark, f"{root}/artist_totals", _merged_totals, TOTALS_SCHEMA)
 
 
-def artist_aggregates_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The newest artist totals with the ``_first`` position used for tie-breaking."""
-    return latest_snapshot(spark, f"{root}/artist_totals", TOTALS_SCHEMA)
+def artist_totals_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The artist totals after all batches: ``artist_name, plays, total_ms, first_seq``."""
+    totals = artist_aggregates_snapshot(spark, root)
+    return totals.select("artist_name", "plays", "total_ms", seq_of_key(F.col("_first")).alias("first_seq"))
 
 
 def hourly_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The newest hourly activity: ``hour, plays``."""
-    return latest_snapshot(spark, f"{root}/hourly_activity", HOURLY_SCHEMA)
+    """The hourly activity after all batches: ``hour, plays``."""
+    return read_totals(spark, f"{root}/hourly_activity", _merged_hours, HOURLY_SCHEMA)
 
 
 def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
@@ -139,18 +132,58 @@ def running_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return artist_totals_snapshot(spark, root)
 
 
+def messages_from(stream: DataFrame, topic: DataFrame, root: str, start: str) -> DataFrame:
+    """The messages that a job gets which joins the running topic at the moment ``start``.
+
+    In each topic partition it begins at the first message that arrived at or
+    after ``start``, and takes all behind it. The places are looked up in
+    ``topic`` when the job in ``root`` starts for the first time, and kept for
+    restarts. A partition without such a message adds nothing.
+    """
+    spark, places = stream.sparkSession, f"{root}/start"
+    if not completed_batches(spark, places):
+        arrived = topic.where(F.col("arrival_time") >= F.lit(start).cast("timestamp"))
+        write_snapshot(arrived.groupBy("topic_partition").agg(F.min("seq").alias("start_seq")), places, 0)
+    begin = spark.read.parquet(f"{places}/batch=0")
+    # A row for each topic partition.
+    return stream.join(F.broadcast(begin), "topic_partition").where("seq >= start_seq").select(stream.columns)
+
+
+def stats_from_latest_job(spark: SparkSession, data_dir: str, start: str = "2025-03-08T00:00:00Z") -> DataFrame:
+    """Run the statistics job as if it had joined the topic at ``start``; returns the final artist totals."""
+    root = job_folder(spark, "stats-from-latest")
+    topic = read_messages(spark, f"{data_dir}/{TOPIC_FILE}")
+    for query in start_running_stats(messages_from(topic_stream(spark, data_dir), topic, root, start), root):
+        query.awaitTermination()
+    return artist_totals_snapshot(spark, root)
+
+
+def _newest(events: DataFrame, capacity: int) -> DataFrame:
+    return events.dropDuplicates(["seq"]).orderBy(F.desc("arrival_time"), F.desc("seq")).limit(capacity)
+
+
 def _buffer_writer(table: str, capacity: int):
+    """Writes the buffer to one of two folders in turn, then empties the other one.
+
+    If a batch is stopped in between, both hold events. They are told apart by
+    ``seq``, so the next batch or reader takes the newest of both.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # A replay may find its own snapshot only, so events are told apart by seq.
-        previous = latest_snapshot(spark, table, BUFFER_SCHEMA, before=batch_id + 1)
-        merged = previous.unionByName(batch.select(*BUFFER_COLUMNS)).dropDuplicates(["seq"])
-        newest = merged.orderBy(F.col("arrival_time").desc(), F.col("seq").desc()).limit(capacity).collect()
-        write_state(spark.createDataFrame(newest, merged.schema), table, batch_id, keep=1)
+        merged = _buffered(spark, table).unionByName(batch.select(*BUFFER_COLUMNS))
+        newest = spark.createDataFrame(_newest(merged, capacity).collect(), BUFFER_SCHEMA)
+        write_snapshot(newest, table, batch_id % 2)
+        write_snapshot(newest.limit(0), table, 1 - batch_id % 2)
 
     return write
 
 
+def _buffered(spark: SparkSession, table: str) -> DataFrame:
+    folders = [f"{table}/batch={b}" for b in completed_batches(spark, table)]
+    return spark.read.schema(BUFFER_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], BUFFER_SCHEMA)
+
+
 def start_recent_buffer(
     messages: DataFrame, root: str, capacity: int = 200, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -165,9 +198,9 @@ def start_recent_buffer(
         )
 
 
-def recent_buffer(spark: SparkSession, root: str) -> DataFrame:
+def recent_buffer(spark: SparkSession, root: str, capacity: int = 200) -> DataFrame:
     """The buffer with ``position`` 1 for the newest event."""
-    snap = latest_snapshot(spark, f"{root}/recent", BUFFER_SCHEMA)
+    snap = _newest(_buffered(spark, f"{root}/recent"), capacity)
     order = [F.col("arrival_time").desc(), F.col("seq").desc()]
     return snap.select(
         F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("position"),
@@ -180,4 +213,4 @@ def recent_buffer_job(spark: SparkSession, data_dir: str, capacity: int = 200) -
     """Run the recent-events buffer over the whole topic and return it."""
     root = job_folder(spark, "recent-buffer")
     start_recent_buffer(topic_stream(spark, data_dir), root, capacity).awaitTermination()
-    return recent_buffer(spark, root)
+    return recent_buffer(spark, root, capacity)

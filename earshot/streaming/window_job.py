@@ -8,11 +8,10 @@ the clock column. Three modes are offered:
   watermark, so a message arriving behind others still counts in its own
   window. Each micro-batch reports the windows it changed (``update`` mode);
   a report row for a window replaces the earlier one.
-* :func:`start_closed_windows` reports each window once, when every topic
-  partition has been read past it (see :mod:`earshot.streaming.settled`), for
-  consumers that cannot take updates. No message is left out: one that lags
-  too far behind its partition is added to the total of its window, which is
-  then reported again.
+* :func:`start_closed_windows` reports each window once, when it closes, for
+  consumers that cannot take updates. Spark keeps the open windows in its state
+  and closes them by a watermark. At the end of a topic,
+  :func:`earshot.streaming.topic_stream.end_topic` closes those left.
 * :func:`live_window_report` windows by the time each message is read
   (``current_timestamp()``), the processing-time clock.
 
@@ -24,22 +23,17 @@ beside the table, and can also be printed to the console.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from earshot.operators.messages import durations_of_all, extract_durations
+from earshot.operators.messages import extract_durations
 from earshot.operators.windows import WINDOW_SIZE, artist_window_totals, format_window_report
 from earshot.session import job_folder, state_partitions
 from earshot.sources.report import print_report_lines, write_report_lines
 from earshot.streaming.snapshots import completed_batches, write_snapshot
-from earshot.streaming.settled import Partitions, next_batch, settle
-from earshot.streaming.topic_stream import topic_partitions, topic_stream
+from earshot.streaming.topic_stream import LATENESS, end_topic, topic_stream, with_end
 
-PAIR_SCHEMA = "artist_name string, duration_ms bigint"
-WINDOW_US = 60_000_000
 REPORT_COLUMNS = ["window_start", "window_end", "artist_name", "total_ms", "line"]
 
 
@@ -84,59 +78,26 @@ def start_window_report(
         )
 
 
-def _with_reported(totals: DataFrame, earliest: datetime | None, table: str, batch_id: int) -> DataFrame:
-    """``totals`` with what earlier micro-batches reported for the same windows and artists added."""
-    earlier = [b for b in completed_batches(totals.sparkSession, table) if b < batch_id]
-    if earliest is None or not earlier:
-        return totals
-    rows = totals.sparkSession.read.option("basePath", table).parquet(*(f"{table}/batch={b}" for b in earlier))
-    before = (
-        rows.where(F.col("window_end") > earliest)
-        .groupBy("window_start", "artist_name")
-        .agg(F.max_by("total_ms", "batch").alias("before_ms"))
-        .withColumnsRenamed({"window_start": "before_start", "artist_name": "before_name"})
-    )
-    same = (F.col("window_start") == F.col("before_start")) & F.col("artist_name").eqNullSafe(F.col("before_name"))
-    total = F.when(F.col("before_ms").isNull(), F.col("total_ms")).otherwise(
-        F.coalesce("total_ms", F.lit(0)) + F.col("before_ms")
-    )
-    return totals.join(before, same, "left").withColumn("total_ms", total).select(totals.columns)
-
-
-def _closed_windows_writer(root: str, partitions: Partitions, spark: SparkSession):
-    def write(batch: DataFrame | None, batch_id: int) -> None:
-        pairs = settle(batch, batch_id, root, PAIR_SCHEMA, WINDOW_US, partitions, spark)
-        earliest = pairs.agg(F.min("arrival_time")).first()[0]
-        totals = artist_window_totals(pairs, "arrival_time", WINDOW_SIZE)
-        report = format_window_report(_with_reported(totals, earliest, f"{root}/report", batch_id))
-        _report_writer(f"{root}/report", False)(report, batch_id)
-
-    return write
-
-
 def start_closed_windows(
-    messages: DataFrame, root: str, partitions: Partitions = None, trigger: dict | None = None
+    messages: DataFrame, root: str, lateness: str = LATENESS, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Start the variant that reports each 60-second window once; rows go to ``<root>/report``.
+    """Start the variant that reports each 60-second window once, when it closes; rows go to ``<root>/report``.
 
-    ``partitions`` has the first offset of each topic partition. Without it, windows are
-    reported by :func:`finish_closed_windows`.
+    A window closes when a message has arrived that is ``lateness`` past its end.
+    Messages that come for closed windows are left out.
     """
-    pairs = durations_of_all(messages)
+    pairs = extract_durations(with_end(messages, root)).withWatermark("arrival_time", lateness)
+    report = format_window_report(artist_window_totals(pairs))
     with state_partitions(messages.sparkSession):
         return (
-            pairs.writeStream.foreachBatch(_closed_windows_writer(root, partitions, messages.sparkSession))
+            report.writeStream.outputMode("append")
+            .foreachBatch(_report_writer(f"{root}/report", False))
             .option("checkpointLocation", f"{root}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
 
 
-def finish_closed_windows(spark: SparkSession, root: str) -> None:
-    """Report the windows still open, once the topic has ended. The job takes no more messages then."""
-    _closed_windows_writer(root, None, spark)(None, next_batch(spark, root))
-
-
 def final_report(spark: SparkSession, table: str) -> DataFrame:
     """The last report row of every window and artist in a report table."""
     if not completed_batches(spark, table):
@@ -170,8 +131,9 @@ def window_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_report_emit_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the variant that reports each window once over the whole topic."""
     root = job_folder(spark, "window-report-emit-once")
-    start_closed_windows(topic_stream(spark, data_dir), root, topic_partitions(spark, data_dir)).awaitTermination()
-    finish_closed_windows(spark, root)
+    start_closed_windows(topic_stream(spark, data_dir), root).awaitTermination()
+    end_topic(spark, root)
+    start_closed_windows(topic_stream(spark, data_dir), root).awaitTermination()
     return final_report(spark, f"{root}/report")
 
 

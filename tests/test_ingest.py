@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from earshot.operators import history as H
@@ -54,6 +55,23 @@ def test_history_to_topic_publishes_each_accepted_row(spark, data_root):
     assert (summary.sent, summary.errors) == (published.count(), rejects.count())
 
 
+@pytest.mark.parametrize("partitions", [None, 3])
+def test_ingest_keeps_each_artist_in_one_partition_in_file_order(spark, data_root, partitions):
+    rows = read_history_rows(spark, f"{data_root}/sf0.001/history_rows.parquet")
+    result = history_jobs.ingest_to_topic(spark, rows, ["file_name", "line_no"], partitions=partitions)
+    written = spark.read.parquet(result.messages_path).withColumn("file", F.input_file_name())
+    found, order = defaultdict(set), defaultdict(list)
+    for row in written.collect():
+        found[row.key].add(row.out_partition)
+        order[row.out_partition, row.file].append((row.file_name, row.line_no))
+    assert {p for places in found.values() for p in places} == set(range(partitions or spark.sparkContext.defaultParallelism))
+    assert all(len(places) == 1 for key, places in found.items() if key is not None)
+    last = {}
+    for (partition, _), places in sorted(order.items()):  # a partition's files follow one another by name
+        assert places == sorted(places) and last.get(partition, places[0]) <= places[0]
+        last[partition] = places[-1]
+
+
 def test_ingest_observes_counts(spark, data_root):
     rows = read_history_rows(spark, f"{data_root}/sf0.001/history_rows.parquet")
     result = history_jobs.ingest_to_topic(spark, rows, ["file_name", "line_no"])

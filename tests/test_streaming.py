@@ -12,7 +12,7 @@ from earshot.operators import messages as M
 from earshot.operators import windows as W
 from earshot.operators import stats as S
 from earshot.plans import topic_jobs
-from earshot.streaming import feed, stats_job, topic_stream, window_job
+from earshot.streaming import feed, snapshots, stats_job, topic_stream, window_job
 from earshot.sources.topic import read_message_stream, read_messages
 
 
@@ -144,59 +144,120 @@ def test_live_windows_have_minute_bounds(spark, data_root):
     assert sum(r.total_ms for r in live) == sum(r.total_ms for r in batch)
 
 
-@pytest.mark.parametrize("cut", ["seq % 3", "topic_partition % 3", "int(msg_offset * 3 / (1 + max(msg_offset) over (partition by topic_partition)))"])
+def _read_with_restart(jobs, spark, parts, stream, root):
+    """Run both jobs file by file, with a restart before the last file, until all windows are closed."""
+    *first, last = parts
+    for part in first:
+        part()
+    for job in jobs:
+        job(stream(), f"{root}/{job.__name__}").awaitTermination()
+    last()
+    for job in jobs:
+        job(stream(), f"{root}/{job.__name__}").awaitTermination()
+        topic_stream.end_topic(spark, f"{root}/{job.__name__}")
+        job(stream(), f"{root}/{job.__name__}").awaitTermination()
+
+
+@pytest.mark.parametrize(
+    "cut",
+    [
+        "seq % 3",
+        "topic_partition % 3",
+        "int(msg_offset * 3 / (1 + max(msg_offset) over (partition by topic_partition)))",
+        "2 - int(msg_offset * 3 / (1 + max(msg_offset) over (partition by topic_partition)))",
+    ],
+)
 def test_files_read_one_by_one_give_each_tick_and_window_once(spark, data_root, tmp_path, cut):
-    """Three files that overlap in time, with a restart after the second."""
-    d = f"{data_root}/sf0.001"
-    table = read_messages(spark, f"{d}/play_messages.parquet")
-    partitions = table.select("topic_partition").distinct().count()
+    """Three files in any order: messages come up to two weeks after later ones."""
+    table = read_messages(spark, f"{data_root}/sf0.001/play_messages.parquet")
     parts = table.selectExpr("*", f"{cut} as _part").cache()
-    windows, ticks = str(tmp_path / "windows"), str(tmp_path / "ticks")
-    for numbers in ((0, 1), (2,)):
-        for number in numbers:
-            parts.where(F.col("_part") == number).drop("_part").coalesce(1).write.parquet(f"{tmp_path}/landing/{number}")
-        stream = read_message_stream(spark, f"{tmp_path}/landing/*", max_files_per_trigger=1)
-        window_job.start_closed_windows(stream, windows, partitions).awaitTermination()
-        feed.start_leaderboard_feed(stream, ticks, partitions=partitions).awaitTermination()
-    window_job.finish_closed_windows(spark, windows)
-    feed.finish_leaderboard_feed(spark, ticks)
-    order = ["window_start", "artist_name"]
-    reported = spark.read.parquet(f"{windows}/report").drop("batch")
-    assert _rows(reported, order) == _rows(topic_jobs.format_window_report(spark, d), order)
-    assert _rows(feed.feed_table(spark, ticks), ["tick_time"]) == _rows(L.leaderboard_feed(M.normalize_events(table)), ["tick_time"])
+    land = lambda i: lambda: parts.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{tmp_path}/landing/{i}")
 
+    def windows(stream, root):
+        return window_job.start_closed_windows(stream, root, lateness="15 days")
 
-@pytest.mark.parametrize("case", ["last message an hour late", "last offsets first"])
-def test_closed_windows_of_late_messages_and_reversed_files(spark, data_root, tmp_path, case):
-    d, late = f"{data_root}/sf0.001", case == "last message an hour late"
-    table = read_messages(spark, f"{d}/play_messages.parquet")
-    by_offset = table.selectExpr("*", "ntile(3) over (order by msg_offset) as _part", "max(msg_offset) over () as _last")
-    if late:  # the valid messages at the end of the topic get the time of its first one
-        first = F.lit(table.agg(F.min("arrival_time")).first()[0])
-        by_offset = by_offset.withColumn(
-            "arrival_time", F.when(F.col("msg_offset") > F.col("_last") - 20, first).otherwise(F.col("arrival_time"))
-        )
-    parts = by_offset.cache()
-    for number in (1, 2, 3) if late else (3, 2, 1):
-        part = parts.where(F.col("_part") == number).select(table.columns).coalesce(1)
-        part.write.parquet(f"{tmp_path}/landing/{number}")
-    stream = read_message_stream(spark, f"{tmp_path}/landing/*", max_files_per_trigger=1)
-    root = str(tmp_path / "windows")
-    window_job.start_closed_windows(stream, root, topic_stream.topic_partitions(spark, d)).awaitTermination()
-    window_job.finish_closed_windows(spark, root)
-    pairs = M.extract_durations(parts.select(table.columns))
+    def ticks(stream, root):
+        return feed.start_leaderboard_feed(stream, root, lateness="15 days")
+
+    stream = lambda: read_message_stream(spark, f"{tmp_path}/landing/*", max_files_per_trigger=1)
+    _read_with_restart([windows, ticks], spark, [land(0), land(1), land(2)], stream, str(tmp_path))
     order = ["window_start", "artist_name"]
-    want = _rows(W.format_window_report(W.artist_window_totals(pairs)), order)
-    assert _rows(window_job.final_report(spark, f"{root}/report"), order) == want
-    if not late:
-        assert spark.read.parquet(f"{root}/report").count() == len(want)
+    reported = spark.read.parquet(f"{tmp_path}/windows/report").drop("batch")
+    want = _rows(W.format_window_report(W.artist_window_totals(M.extract_durations(table))), order)
+    assert _rows(reported, order) == want
+    assert _rows(feed.feed_table(spark, f"{tmp_path}/ticks"), ["tick_time"]) == _rows(L.leaderboard_feed(M.normalize_events(table)), ["tick_time"])
+
+
+def test_feed_and_windows_are_emitted_as_the_topic_moves_on(spark, tmp_path):
+    """Made-up plays, one file each; the fourth is five minutes late, the sixth too late."""
+    plays = [("a", 0), ("b", 400), ("b", 800), ("c", 500), ("a", 2000), ("d", 10), ("a", 2001)]
+    first = 1_740_787_200
+    for i, (artist, second) in enumerate(plays):
+        value = f'{{"artist_name":"{artist}","duration_ms":{i + 1}}}'.encode()
+        row = spark.createDataFrame([(i, 0, i, None, bytearray(value))], "seq long, topic_partition int, msg_offset long, key binary, value binary")
+        row.withColumn("arrival_time", F.timestamp_seconds(F.lit(first + second))).coalesce(1).write.parquet(f"{tmp_path}/landing/{i}")
+    stream = lambda: read_message_stream(spark, f"{tmp_path}/landing/*", max_files_per_trigger=1)
+    root = str(tmp_path / "ticks")
+    feed.start_leaderboard_feed(stream(), root, k=2, lateness="10 minutes").awaitTermination()
+    emitted = lambda: [
+        (int(r.tick_time.timestamp()) - first, [tuple(x) for x in r.top5], r.total)
+        for r in feed.feed_table(spark, root).orderBy("tick_time").collect()
+    ]
+    early = [(1, [("a", 1)], 1), (401, [("a", 1), ("b", 1)], 2), (501, [("a", 1), ("b", 1)], 3), (801, [("b", 2), ("a", 1)], 4)]
+    assert emitted() == early
+    topic_stream.end_topic(spark, root)
+    feed.start_leaderboard_feed(stream(), root, k=2, lateness="10 minutes").awaitTermination()
+    assert emitted() == [*early, (2001, [("b", 2), ("a", 2)][::-1], 5), (2002, [("a", 3), ("b", 2)], 6)]
 
 
-def test_recent_table_stays_within_its_capacity(spark, data_root, tmp_path):
+def test_totals_read_the_same_before_and_after_merging(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "MERGE_EVERY", 2)
     table = read_messages(spark, f"{data_root}/sf0.001/play_messages.parquet")
-    table.repartition(4).write.parquet(f"{tmp_path}/landing/0")
+    table.repartition(5).write.parquet(f"{tmp_path}/landing/0")
     stream = read_message_stream(spark, f"{tmp_path}/landing/*", max_files_per_trigger=1)
-    stats_job.start_recent_buffer(stream, str(tmp_path / "stats"), capacity=200).awaitTermination()
-    assert spark.read.parquet(f"{tmp_path}/stats/recent").count() == 200
-    newest = stats_job.recent_buffer(spark, str(tmp_path / "stats")).where("position <= 50")
+    root = str(tmp_path / "stats")
+    for query in stats_job.start_running_stats(stream, root):
+        query.awaitTermination()
+    assert len(snapshots.completed_batches(spark, f"{root}/artist_totals/merged")) == 2
+    want = _rows(topic_jobs.artist_totals(spark, f"{data_root}/sf0.001"), ["artist_name"])
+    assert _rows(stats_job.artist_totals_snapshot(spark, root), ["artist_name"]) == want
+
+
+def test_joining_a_topic_at_its_latest_message(spark, data_root, tmp_path):
+    d, start = f"{data_root}/sf0.001", "2025-03-08T00:00:00Z"
+    table = read_messages(spark, f"{d}/play_messages.parquet")
+    begin = {}
+    rows = table.select("seq", "topic_partition", (F.col("arrival_time") >= F.lit(start).cast("timestamp")).alias("later")).collect()
+    for row in rows:
+        if row.later:
+            begin[row.topic_partition] = min(row.seq, begin.get(row.topic_partition, row.seq))
+    read = [row.seq for row in rows if row.seq >= begin.get(row.topic_partition, 1 << 62)]
+    assert 0 < len(read) < len(rows)
+    events = M.normalize_events(table.where(F.col("seq").isin(read)))
+    want = _rows(S.artist_totals(events), ["artist_name"])
+    assert _rows(stats_job.stats_from_latest_job(spark, d, start), ["artist_name"]) == want
+    everything = stats_job.stats_from_latest_job(spark, d, "1999-01-01T00:00:00Z")
+    assert _rows(everything, ["artist_name"]) == _rows(topic_jobs.artist_totals(spark, d), ["artist_name"])
+
+    # A restart goes on behind the last message, though the topic has a newer one by then.
+    root = str(tmp_path / "stats")
+    for half in (0, 1):
+        table.where(F.col("seq") % 2 == half).write.parquet(f"{tmp_path}/landing/{half}")
+        stream = read_message_stream(spark, f"{tmp_path}/landing/*")
+        known = table if half == 0 else table.where("false")
+        for query in stats_job.start_running_stats(stats_job.messages_from(stream, known, root, start), root):
+            query.awaitTermination()
+    assert _rows(stats_job.artist_totals_snapshot(spark, root), ["artist_name"]) == want
+
+
+def test_recent_table_stays_within_its_capacity_across_restarts(spark, data_root, tmp_path):
+    table = read_messages(spark, f"{data_root}/sf0.001/play_messages.parquet")
+    root = str(tmp_path / "stats")
+    for part in range(3):
+        table.where(F.col("seq") % 3 == part).repartition(2).write.parquet(f"{tmp_path}/landing/{part}")
+        stream = read_message_stream(spark, f"{tmp_path}/landing/*", max_files_per_trigger=1)
+        stats_job.start_recent_buffer(stream, root, capacity=200).awaitTermination()
+        snapshots._written.clear()  # as in a new process
+        assert spark.read.parquet(f"{root}/recent").count() == 200
+    newest = stats_job.recent_buffer(spark, root).where("position <= 50")
     assert _rows(newest, ["position"]) == _rows(topic_jobs.recent_events(spark, f"{data_root}/sf0.001"), ["position"])
