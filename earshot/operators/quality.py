@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.hours import instant_micros
+from earshot.functions.rows import select_where
 from earshot.operators.messages import OK
 
 BLOCK_MESSAGES = 1_000_000
@@ -89,11 +90,12 @@ def delivery_latency(classified: DataFrame, goal_ms: int = 2000) -> DataFrame:
     whole minute.
     """
     minute, span = "minute_start", ["minute_start", "span"]
-    accepted = F.when(F.col("outcome") == OK, F.col("sending_time"))
-    messages = classified.select(
+    # Taken apart from the decoding, whose expressions would be repeated for each part of a time text.
+    decoded = select_where(classified, F.lit(True), ["arrival_time", "outcome", "sending_time"])
+    messages = decoded.select(
         F.date_trunc("minute", "arrival_time").alias(minute),
         (F.col("outcome") != OK).cast("int").alias("is_rejected"),
-        (F.unix_micros("arrival_time") - instant_micros(accepted)).alias("latency"),
+        (F.unix_micros("arrival_time") - instant_micros(F.col("sending_time"))).alias("latency"),
     )
     values = messages.groupBy(minute, "latency").agg(
         F.count(F.lit(1)).alias("messages"), F.sum("is_rejected").alias("rejected")
