@@ -9,8 +9,10 @@ repeat one by one, in other company each time, are no passage and stay.
 
 Windows are compared by their SHA-256 digests, so only digests and line numbers
 are shuffled for it. The first place of each window, by document id and
-position, stays, and the lines of the others are removed. Every line removed is
-therefore still there in an earlier place. All of it is DataFrame operations.
+position, stays, and the lines of the others are removed, but for those that
+overlap with it, as in a text that says the same again and again. Every line
+removed is therefore still there in an earlier place. All of it is DataFrame
+operations.
 """
 
 from __future__ import annotations
@@ -78,7 +80,8 @@ def remove_repeated_chunks(
     )
     removed = (
         windows.join(firsts.drop("last"), "digest")
-        .where(place != F.col("first"))
+        # Equal windows have as many lines. Those that reach into the first one would take its end away.
+        .where(place > F.col("first") + F.col("end") - F.col("begin"))
         .groupBy("id")
         .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("begin", "end")))).alias("gone"))
     )

@@ -126,6 +126,16 @@ def test_passages_of_short_lines_stay_once(spark, prose):
             assert rows[i].text == "\n".join(around[i]) and rows[i].n_removed == size
 
 
+def test_a_text_that_repeats_itself_keeps_its_first_passage(spark, prose):
+    line = lambda seed, size: prose(seed, 40).replace("\n", " ")[:size]
+    pair, passage = [line(1, 20), line(2, 25)], "\n".join(line(i, 50) for i in range(3, 6))
+    texts = {0: "\n".join(pair * 20), 1: "\n".join([passage] * 5), 2: "\n".join([line(9, 30)] * 30), 3: f"{passage}\nend"}
+    table = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    rows = {row.doc_id: row.text for row in line_chunks.remove_repeated_chunks(table).collect()}
+    assert all(texts[i].startswith(rows[i]) and 100 <= len(rows[i]) < 200 for i in (0, 2))
+    assert rows[1] == passage and rows[3] == "end"
+
+
 def test_line_removal_on_odd_rows(documents, odd_texts):
     rows = line_chunks.remove_repeated_chunks(documents).collect()
     assert len(rows) == documents.count()
