@@ -195,11 +195,11 @@ def _group_first_digits(requests: pa.Table) -> pa.Table:
     first = np.flatnonzero(np.concatenate([[True], digits[1:] != digits[:-1]]))
     last = np.append(first[1:], len(digits)) - 1
     kinds = np.where(first == last, 0, np.where(around[first] == around[last], ALL_REPEAT, SOME_REPEAT))
-    answers = []
+    answers, different = [], digits[first]
     parts, here = requests.column("part").to_pylist(), requests.column("hash_range")[0].as_py()
     for part, own in zip(parts, sent, strict=True):
         own = np.unique(own[:, 0])
-        kind = kinds[np.searchsorted(digits[first], own)]
+        kind = kinds[np.searchsorted(different, own)]
         answers += [(part, here, k, own[kind == k].tobytes()) for k in (ALL_REPEAT, SOME_REPEAT) if (kind == k).any()]
     return _answers(answers)
 
@@ -228,10 +228,11 @@ def _group_strings(requests: pa.Table) -> pa.Table:
     """Tell each part, bit by bit, which of its strings another part has, too."""
     sent = [np.frombuffer(x, np.uint64) for x in requests.column("digits").to_pylist()]
     strings, counts = np.unique(np.concatenate(sent), return_counts=True)
-    repeated = strings[counts > 1]
+    repeated = counts > 1
     here = requests.column("hash_range")[0].as_py()
     parts = requests.column("part").to_pylist()
-    return _answers([(p, here, 0, np.packbits(np.isin(own, repeated)).tobytes()) for p, own in zip(parts, sent, strict=True)])
+    bits = (np.packbits(repeated[np.searchsorted(strings, own)]).tobytes() for own in sent)
+    return _answers([(part, here, 0, found) for part, found in zip(parts, bits, strict=True)])
 
 
 def _remove(key: tuple, texts: pa.Table, answers: pa.Table, length: int, ranges: int) -> pa.Table:
