@@ -133,6 +133,30 @@ def with_members(df: DataFrame, obj_col: str, names: list[str]) -> DataFrame:
     )
 
 
+def member_types(df: DataFrame, obj_col: str, columns: list[str]) -> DataFrame:
+    """One row per member of a VARIANT object: its name ``field`` and JSON ``type``, after the ``columns``.
+
+    The type is ``null``, ``boolean``, ``string``, ``array``, ``object``, ``integer`` or ``float``. VARIANT keeps
+    whole floats and very long integers alike, so the text ``_text`` is read again for members of these kinds only.
+    """
+    kept = [ident(c) for c in columns]
+    members = df.selectExpr(
+        *kept, "_text", f"explode(try_variant_get({ident(obj_col)}, '$', 'map<string,variant>')) AS (field, _member)"
+    )
+    typed = members.selectExpr("*", "schema_of_variant(_member) AS _type")
+    string = "try_variant_get(_member, '$', 'string')"
+    written = "element_at(filter(map_entries(from_json(_text, 'map<string,string>')), x -> x.key = field), -1).value"
+    return typed.selectExpr(
+        *kept,
+        "field",
+        "CASE WHEN _type = 'VOID' THEN 'null' WHEN _type = 'BOOLEAN' THEN 'boolean' WHEN _type = 'BIGINT' THEN 'integer' "
+        f"WHEN _type = 'STRING' THEN CASE WHEN ({_nonfinite_text(string)}) IS NULL THEN 'string' ELSE 'float' END "
+        "WHEN _type LIKE 'ARRAY%' THEN 'array' WHEN _type LIKE 'OBJECT%' THEN 'object' "
+        f"WHEN (_type = 'DOUBLE' OR _type LIKE '%,0)') AND {written} RLIKE '^-?[0-9]+$' THEN 'integer' "
+        "ELSE 'float' END AS type",
+    )
+
+
 def _nonfinite_text(s: str) -> str:
     """SQL: the JSON text of a marked non-finite literal, else null. ``_text`` is the whole text."""
     literal = f"substring({s}, 2 + length(CAST(xxhash64(_text) AS STRING)), 12)"

@@ -183,6 +183,19 @@ def message_outcomes(messages: DataFrame) -> DataFrame:
     )
 
 
+def message_fields(messages: DataFrame) -> DataFrame:
+    """The fields of valid messages with their JSON types, how many messages have them, and since and until when."""
+    return (
+        J.member_types(_parsed(messages.select("arrival_time", "value")), "_obj", ["arrival_time"])
+        .groupBy("field", "type")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.min("arrival_time").alias("first_arrival"),
+            F.max("arrival_time").alias("last_arrival"),
+        )
+    )
+
+
 def extract_durations(messages: DataFrame) -> DataFrame:
     """``seq, arrival_time, artist_name, duration_ms`` for the window job.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from earshot.operators import history as H
 from earshot.operators import listeners as L
 from earshot.operators import messages as M
+from earshot.operators import related as R
 from earshot.operators import stats as S
 from earshot.session import job_folder, shared_folder, spread
 from earshot.sources.history import parse_history_csv, read_history_files, read_history_rows
@@ -210,6 +211,13 @@ def listening_sessions(
     return L.listening_sessions(clean_history_job(spark, data_dir, now), now, gap_minutes)
 
 
+def related_artists(
+    spark: SparkSession, data_dir: str, k: int = 10, min_shared: int = 2, now: str = H.DEFAULT_NOW
+) -> DataFrame:
+    """For each artist those most often played by the same listeners, for suggestions."""
+    return R.related_artists(clean_history_job(spark, data_dir, now), k, min_shared)
+
+
 def artist_daily_listening(spark: SparkSession, data_dir: str, now: str = H.DEFAULT_NOW) -> DataFrame:
     """Plays and minutes per artist and day of listening, for the history and for the topic, which may replay it."""
     history = L.daily_listening(H.canonicalize_history(_rows(spark, data_dir), now), "timestamp")

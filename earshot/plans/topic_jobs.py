@@ -1,7 +1,8 @@
 """Batch jobs over the play topic: decoding, quality checks, statistics and window reports.
 
 Each job takes ``(spark, data_dir)``, where ``data_dir`` holds
-``play_messages.parquet``, and returns a DataFrame. The statistics match what
+``play_messages.parquet`` (and ``message_reads.parquet``, the log of what
+consumer groups read), and returns a DataFrame. The statistics match what
 the streaming jobs keep current; here they are computed over the whole topic
 at once.
 """
@@ -15,6 +16,7 @@ from earshot.functions.rows import select_where
 from earshot.operators import catalogue as C
 from earshot.operators import messages as M
 from earshot.operators import quality as Q
+from earshot.operators import readers as R
 from earshot.operators import sketches as K
 from earshot.operators import stats as S
 from earshot.operators import windows as W
@@ -87,6 +89,25 @@ def delivery_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.delivery_latency(M.classify_messages(_decodable(spark, data_dir), [M.SENDING_TIME]))
 
 
+def message_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that messages carry, by JSON type, to notice producers whose format has drifted."""
+    return M.message_fields(_decodable(spark, data_dir))
+
+
+def _reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/message_reads.parquet")
+
+
+def consumer_lag_report(spark: SparkSession, data_dir: str, interval_seconds: int = 15) -> DataFrame:
+    """How far each consumer group is behind the topic at every tick, to alert on readers that stall."""
+    return R.consumer_lag(_messages(spark, data_dir), _reads(spark, data_dir), interval_seconds)
+
+
+def missed_message_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of messages that a consumer group skipped, to replay them from the archive."""
+    return R.missed_ranges(_messages(spark, data_dir), _reads(spark, data_dir))
+
+
 def key_artist_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted messages not keyed by the UTF-8 bytes of their own artist."""
     classified = M.classify_messages(_decodable(spark, data_dir), ["artist_name"])
