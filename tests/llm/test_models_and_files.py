@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -67,17 +69,34 @@ def test_encoding_and_decoding_in_one_pass(documents, odd_texts, vocabulary_fold
     assert all(row.text == (odd_texts[row.doc_id] or "") for row in rows)
 
 
-def test_token_counts_equal_a_unigram_tokenizer(documents, odd_texts, vocabulary_folder):
-    path = f"{vocabulary_folder}/piece_bpe_32k.model"
-    pieces = token_counts.read_pieces(path)
+def unigram_tokenizer(pieces: dict[str, float]) -> Tokenizer:
     least = min(pieces.values())
     bytes_too = [("<unk>", least), *((f"<0x{i:02X}>", least) for i in range(256)), *pieces.items()]
-    library = Tokenizer(models.Unigram(bytes_too, unk_id=0, byte_fallback=True))
-    known: dict[str, int] = {}
-    for row in token_counts.count_tokens(documents, path).collect():
-        words = re.findall(r"[^\x20\x09-\x0D]+", odd_texts[row.doc_id] or "")
-        known |= {word: len(library.encode("▁" + word).ids) for word in {*words} - {*known}}
-        assert (row.n_words, row.n_tokens) == (len(words), sum(known[word] for word in words))
+    return Tokenizer(models.Unigram(bytes_too, unk_id=0, byte_fallback=True))
+
+
+def test_token_counts_equal_a_unigram_tokenizer(documents, odd_texts, vocabulary_folder):
+    path = f"{vocabulary_folder}/piece_bpe_32k.model"
+    for scores in (token_counts.read_pieces(path), token_counts.learn_scores(documents, path)):
+        library, known = unigram_tokenizer(scores), {}
+        for row in token_counts.count_tokens(documents, scores).collect():
+            words = re.findall(r"[^\x20\x09-\x0D]+", odd_texts[row.doc_id] or "")
+            known |= {word: len(library.encode("▁" + word).ids) for word in {*words} - {*known}}
+            assert (row.n_words, row.n_tokens) == (len(words), sum(known[word] for word in words))
+
+
+def test_scores_are_learnt_from_all_words(spark, no_documents, vocabulary_folder):
+    path = f"{vocabulary_folder}/piece_bpe_32k.model"
+    texts = ["the cat and the dog", "The thing\nis the other thing", None, "", "the" * 3, "\U0001f9ff the"]
+    start, counts = token_counts.read_pieces(path), Counter()
+    library = unigram_tokenizer(start)
+    for word in " ".join(filter(None, texts)).split():
+        counts.update(piece for piece in library.encode("▁" + word).tokens if piece in start)
+    scores = token_counts.learn_scores(spark.createDataFrame([(x,) for x in texts], "text string"), path)
+    total = counts.total() + len(start)
+    assert scores == pytest.approx({piece: math.log((counts[piece] + 1) / total) for piece in start})
+    unseen = token_counts.learn_scores(no_documents, path)
+    assert len({*unseen.values()}) == 1 and token_counts.count_tokens(no_documents, unseen).count() == 0
 
 
 def test_pages_come_back_from_the_archives(spark, prose):
