@@ -16,7 +16,7 @@ history rows) so that ties break the same way everywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.hours import hour_label
@@ -24,6 +24,7 @@ from earshot.functions.ordering import arrival_key, seq_of_key
 from earshot.functions.rounding import hours, minutes
 from earshot.functions.sums import exact_sum, nearest_long
 from earshot.functions.rows import select_where
+from earshot.session import shared_folder
 
 
 def artist_aggregates(events: DataFrame) -> DataFrame:
@@ -68,19 +69,48 @@ def artist_totals(events: DataFrame) -> DataFrame:
     )
 
 
+def _by_plays() -> list[Column]:
+    """The most played first, ties to the one met first."""
+    return [F.col("plays").desc(), F.col("_first").asc()]
+
+
+def _ranked_but_last(aggregates: DataFrame, left_out: int) -> DataFrame:
+    """All artists but the last ``left_out``, with their ``rank``.
+
+    Artists are dealt out in ranges of their order. Each range ranks its own,
+    after the number of artists in the ranges ahead, so no task sees them all.
+    """
+    shared_folder(aggregates.sparkSession)
+    ranges = aggregates.repartitionByRange(*_by_plays()).withColumn("_range", F.spark_partition_id()).checkpoint()
+    # One row for each range.
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    places = sizes.select(
+        "_range",
+        (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_ahead"),
+        F.sum("_size").over(Window.orderBy(F.desc("_range"))).alias("_behind"),
+    )
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*_by_plays()))
+    return (
+        ranges.withColumn("_within", within)
+        .join(places, "_range")
+        .where(F.col("_behind") - F.col("_within") >= left_out)
+        .withColumn("rank", F.col("_ahead") + F.col("_within"))
+        .drop("_range", "_within", "_ahead", "_behind")
+    )
+
+
 def _ranked_top(aggregates: DataFrame, limit: int) -> DataFrame:
     """The first ``limit`` artists by plays, ties by ``_first``, with a 1-based ``rank``.
 
     A negative limit ``-n`` keeps all but the last ``n`` of the full order,
-    like a Python slice; it needs the artist count first.
+    like a Python slice.
     """
     if limit < 0:
-        limit = max(aggregates.count() + limit, 0)
+        return _ranked_but_last(aggregates, -limit)
     if limit == 0:
         return aggregates.limit(0).withColumn("rank", F.lit(0).cast("bigint"))
-    order = [F.col("plays").desc(), F.col("_first").asc()]
-    top = aggregates.orderBy(*order).limit(limit)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    top = aggregates.orderBy(*_by_plays()).limit(limit)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*_by_plays())).cast("bigint"))
 
 
 def top_artists(aggregates: DataFrame, limit: int = 10) -> DataFrame:

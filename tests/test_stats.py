@@ -170,6 +170,19 @@ def test_history_rankings(spark, data_root):
     )
 
 
+def test_ranks_over_several_ranges(spark):
+    rows = [(f"a{i}", i % 7, i, (i * 37) % 1000) for i in range(1000)]
+    table = spark.createDataFrame(rows, "artist_name string, plays bigint, total_ms bigint, _first bigint")
+    ranking = [row[0] for row in sorted(rows, key=lambda row: (-row[1], row[3]))]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for left_out in (1, 400, 1000, 2000):
+            found = {row.rank: row.artist for row in S.top_artists(table, -left_out).collect()}
+            assert found == dict(enumerate(ranking[:-left_out], 1))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_sample_history_ties_and_rounding(spark):
     """Twelve plays where first-seen order settles two groups of ties."""
     # Artist names are made up for the test.
