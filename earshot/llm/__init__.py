@@ -13,6 +13,9 @@ that applies it to the tables of a data folder:
 * ``token_counts``    - token counts under a unigram tokenizer
 * ``contamination``   - documents that hold passages of a benchmark
 * ``ngram_model``     - log probability of texts under a smoothed n-gram model
+* ``ranked_search``   - documents ranked for queries by the words they share
+* ``repeated_strings`` - removal of byte strings that occur more than once
+* ``vector_clusters`` - clusters of vectors in exact integers
 
 Nothing else in the library imports this package.
 """
