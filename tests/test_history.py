@@ -13,6 +13,7 @@ from earshot.sources.history import (
     parse_history_csv,
     read_csv_files,
     read_history_files,
+    read_history_folder,
     read_history_rows,
 )
 
@@ -117,3 +118,29 @@ def test_csv_files_on_disk(spark, tmp_path):
         row["file_name"] = row["file_name"].rsplit("/", 1)[-1]
     want = _parsed([row for name, text in CSV_FILES for row in model.parse_csv_file(name, text)])
     assert got == want
+
+
+@pytest.mark.parametrize("block_bytes", [23, 1 << 27])
+def test_large_files_are_shared_by_tasks(spark, data_root, tmp_path, block_bytes):
+    # Made up for the test: cells of many lines, lines that look quoted inside them, and a quote that never closes.
+    hard = [
+        ("f.csv", 'ts,"track\nname",track_name\n1,"a\n\n"",""\n"",b\r\nc",d"\n"x"y,",",\n2,"""",\n\r\n3,"\n"\n4'),
+        ("g.csv", '\n\r\nts,platform\n1,web\n2,"ios\n3,tv\n\n4,""'),
+        ("h.csv", 'ts,platform\n' + '1,"a"\n2,b\n,"c\nd"\n' * 6),
+    ]
+    files = [*CSV_FILES, *hard]
+    if block_bytes > 1000:
+        stored = read_history_files(spark, f"{data_root}/odd/history_csv.parquet").collect()
+        files += [(f"s{i}.csv", r.content) for i, r in enumerate(stored)]
+    for name, text in files:
+        (tmp_path / name).write_bytes(text.encode("utf-8"))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    try:
+        got = _parsed(r.asDict() for r in read_history_folder(spark, str(tmp_path)).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    for row in got:
+        row["file_name"] = row["file_name"].rsplit("/", 1)[-1]
+    table = spark.createDataFrame(files, "file_name string, content string")
+    assert _parsed(got) == _parsed(r.asDict() for r in parse_history_csv(table).collect())
