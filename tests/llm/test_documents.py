@@ -166,6 +166,30 @@ def test_benchmark_matches(spark, documents, odd_texts, prose):
         assert (row.n_words, row.n_hit, row["items"]) == (len(words), len(hit), sorted(found))
         assert {i for span in row.spans for i in range(span.begin, span.end)} == hit
         assert row.contaminated == (bool(hit) and 20 * len(hit) >= len(words))
+        assert [x.item for x in row.matches] == row["items"]
+        for match in row.matches:
+            item = alphanumeric.findall(lowered(items[int(match.item)]))
+            assert match[1:] == longest_match(words, item)
+
+
+def longest_match(words, item):
+    """First word in the item and in the text, and number of words, of the longest run that both have."""
+    best, sizes = (0, 0, 0), {}
+    for i, word in enumerate(words):
+        sizes = {j: sizes.get(j - 1, 0) + 1 for j, other in enumerate(item) if word == other}
+        best = min([best, *((-size, i - size + 1, j - size + 1) for j, size in sizes.items())])
+    return best[2], best[1], -best[0]
+
+
+def test_longest_matches_in_texts_that_repeat_words(spark):
+    texts = ["a " * 40, "x " + "a " * 15 + "b " + "a " * 20 + "c", "c b " * 9 + "a " * 13, "b", "a " * 12]
+    items = ["a " * 14 + "b " + "a " * 14, "a " * 30, "b", "c b " * 8]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    for row in contamination.benchmark_matches(table, benchmark).collect():
+        for match in row.matches:
+            assert match[1:] == longest_match(texts[row.doc_id].split(), items[int(match.item)].split())
+        assert row["items"] == [["0", "1"], ["0", "1", "2"], ["0", "1", "2", "3"], ["2"], []][row.doc_id]
 
 
 def test_blocks_of_a_benchmark_add_up(documents, spark, prose, monkeypatch):
