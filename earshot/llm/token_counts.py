@@ -49,23 +49,27 @@ def read_pieces(path: str) -> dict[str, float]:
 class TokenCounter:
     def __init__(self, pieces: dict[str, float]) -> None:
         self.pieces = pieces
-        self.longest = max(map(len, pieces), default=1)
+        #: Scores of all endings of pieces, so that a search from a letter back can stop where no piece goes on.
+        self.endings = {piece[i:]: -math.inf for piece in pieces for i in range(len(piece))} | pieces
         self.unknown = min(pieces.values(), default=0.0) - UNKNOWN_PENALTY
         self.kept: dict[int, int] = {}
 
     def _best_splits(self, words: Iterable[str]) -> Iterator[tuple[str, list[int], list[int]]]:
         """Each distinct word with the tokens up to each letter and where the last piece up to there begins."""
-        last = ""
+        last, endings = "", self.endings
         best, tokens, begins = [0.0], [0], [0]
         for word in sorted(set(words)):
             same = len(os.path.commonprefix((last, word)))
             del best[same + 1 :], tokens[same + 1 :], begins[same + 1 :]
             for end in range(same + 1, len(word) + 1):
-                top, number, start = -math.inf, 0, end - 1
-                for begin in range(max(0, end - self.longest), end):
-                    score = self.pieces.get(word[begin:end])
-                    if score is not None and best[begin] + score > top:
-                        top, number, start = best[begin] + score, tokens[begin] + 1, begin
+                top, start = -math.inf, end - 1
+                for begin in range(end - 1, -1, -1):
+                    score = endings.get(word[begin:end])
+                    if score is None:
+                        break
+                    if best[begin] + score >= top:
+                        top, start = best[begin] + score, begin
+                number = tokens[start] + 1
                 if word[end - 1] not in self.pieces and best[end - 1] + self.unknown > top:
                     top, number, start = best[end - 1] + self.unknown, tokens[end - 1] + len(word[end - 1].encode()), end - 1
                 best.append(top)
