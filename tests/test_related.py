@@ -44,3 +44,26 @@ def test_history(spark, data_root):
     plays = history_jobs.clean_history_job(spark, folder).select("listener", "artist_name").collect()
     found = ranks(history_jobs.related_artists(spark, folder))
     assert found == all_pairs(plays, 10, 2) and found
+
+
+def shuffled_records(frame):
+    """Rows that the exchanges of a query write while it runs."""
+    frame.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        frame.collect()
+        nodes, records = [frame._jdf.queryExecution().executedPlan()], 0
+        while nodes:
+            node = nodes.pop()
+            metric = node.metrics().get("shuffleRecordsWritten")
+            records += metric.get().value() if metric.isDefined() else 0
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+        return records
+    finally:
+        frame.sparkSession.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_pairs_are_not_shuffled(spark):
+    """Ten keen listeners know half of 1,000 artists each, no two artists having the same listeners: 499,500 pairs of artists."""
+    plays = [(f"l{i}", f"a{j}") for j in range(1, 1001) for i in range(10) if j >> i & 1]
+    frame = spark.createDataFrame(plays, "listener string, artist_name string")
+    assert shuffled_records(related.related_artists(frame, 1, 1)) < 150_000
