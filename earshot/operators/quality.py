@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from earshot.functions.hours import instant_micros
 from earshot.functions.rows import select_where
 from earshot.operators.messages import OK
+from earshot.session import shared_folder
 
 BLOCK_MESSAGES = 1_000_000
 
@@ -97,8 +98,12 @@ def delivery_latency(classified: DataFrame, goal_ms: int = 2000) -> DataFrame:
         (F.col("outcome") != OK).cast("int").alias("is_rejected"),
         (F.unix_micros("arrival_time") - instant_micros(F.col("sending_time"))).alias("latency"),
     )
-    values = messages.groupBy(minute, "latency").agg(
-        F.count(F.lit(1)).alias("messages"), F.sum("is_rejected").alias("rejected")
+    # Kept, as each of the three readings below would decode all messages again.
+    shared_folder(classified.sparkSession)
+    values = (
+        messages.groupBy(minute, "latency")
+        .agg(F.count(F.lit(1)).alias("messages"), F.sum("is_rejected").alias("rejected"))
+        .checkpoint()
     )
     timed = F.col("latency").isNotNull()
     totals = values.groupBy(minute).agg(

@@ -142,6 +142,22 @@ def test_delivery_latency(spark, data_root, table_set):
     assert {int(row[0]): tuple(row[1:]) for row in found.collect()} == expected
 
 
+def test_delivery_latency_decodes_each_message_once(spark):
+    decoded = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def decode(text):
+        decoded.add(1)
+        return text
+
+    arrivals = [(datetime(2025, 3, 2, 1, i % 3, i % 50, tzinfo=UTC), "2025-03-02T01:00:00" if i % 7 else None) for i in range(500)]
+    messages = spark.createDataFrame(arrivals, "arrival_time timestamp, text string")
+    classified = messages.select("arrival_time", decode("text").alias("sending_time"), F.lit("ok").alias("outcome"))
+    found = quality.delivery_latency(classified).collect()
+    assert sum(row.messages for row in found) == 500 and sum(row.timed for row in found) == sum(text is not None for _, text in arrivals)
+    assert decoded.value == 500
+
+
 def test_redelivered_messages_across_batches_and_midnight(spark, tmp_path):
     """Made-up messages around midnight, in milliseconds from it, each in its own file."""
     midnight = datetime(2025, 3, 2, tzinfo=UTC)
